@@ -59,8 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...)")
+        # No checkpoint folder configured: fall back to the warehouse folder, which is
+        # shared on a cluster, and use it for RDD checkpoints too.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_airpulse_work"
+        spark.sparkContext.setCheckpointDir(path + "/_checkpoints")
     return path.rstrip("/")
 
 
