@@ -59,3 +59,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for a file stream over ``path``.
+
+    A table stored as a folder of files is streamed as that folder; a table stored as a
+    single file is streamed from its parent folder, restricted to that file name."""
+    if is_dir(spark, path):
+        return path, None
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent, name

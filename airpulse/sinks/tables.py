@@ -14,26 +14,37 @@ from pyspark.sql import functions as F
 from airpulse.sinks import files
 
 MONTH_COLUMN = "observed_month"
+DAY_COLUMN = "observed_day"
 
 
-def with_month(df: DataFrame, date_col: str) -> DataFrame:
-    return df.withColumn(MONTH_COLUMN, F.trunc(F.to_date(F.col(date_col)), "month"))
+def _grain(grain: str):
+    if grain == "month":
+        return MONTH_COLUMN, lambda c: F.trunc(F.to_date(c), "month")
+    if grain == "day":
+        return DAY_COLUMN, lambda c: F.to_date(c)
+    raise ValueError(grain)
+
+
+def with_month(df: DataFrame, date_col: str, grain: str = "month") -> DataFrame:
+    name, fn = _grain(grain)
+    return df.withColumn(name, fn(F.col(date_col)))
 
 
 def write_monthly(df: DataFrame, path: str, date_col: str, cluster_by: list[str],
-                  mode: str = "overwrite") -> None:
+                  mode: str = "overwrite", grain: str = "month") -> None:
     """Write ``df`` in month partitions of ``date_col``, clustered by ``cluster_by``.
 
     With ``mode="overwrite"`` and dynamic partition overwrite, only the months present
     in ``df`` are replaced.
     """
-    out = with_month(df, date_col)
-    keys = [MONTH_COLUMN, *cluster_by]
+    part, _ = _grain(grain)
+    out = with_month(df, date_col, grain)
+    keys = [part, *cluster_by]
     (out.repartitionByRange(*[F.col(k) for k in keys])
         .sortWithinPartitions(*keys)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
+        .partitionBy(part)
         .parquet(path))
 
 
@@ -57,27 +68,33 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def merge_months(spark: SparkSession, path: str, increment: DataFrame, key: list[str],
-                 date_col: str, cluster_by: list[str], columns: list[str]) -> None:
-    """Merge ``increment`` into the month-partitioned table at ``path`` by ``key``.
-
-    Only months the increment touches are rewritten; their existing rows whose key is
-    not in the increment are kept. The merged months are staged first (the target
-    cannot be overwritten while it is being read), then swapped in with a dynamic
-    partition overwrite. A rerun with the same increment gives the same table.
+                 date_col: str, cluster_by: list[str], columns: list[str],
+                 replace_keys: DataFrame | None = None, grain: str = "month") -> None:
+    """Merge ``increment`` into the partitioned table at ``path`` by ``key``.
+
+    Only partitions (months, or days with ``grain="day"``) that the increment touches are
+    rewritten; their existing rows whose key is not replaced are kept. The merged
+    partitions are staged first (the target cannot be overwritten while it is being
+    read), then swapped in with a dynamic partition overwrite. A rerun with the same
+    increment gives the same table. ``replace_keys`` (key columns plus ``date_col``)
+    names keys to replace besides the increment's own.
     """
-    inc = with_month(increment.select(*columns), date_col)
+    part, _ = _grain(grain)
+    inc = with_month(increment.select(*columns), date_col, grain)
+    drop = inc if replace_keys is None else with_month(replace_keys, date_col, grain).select(
+        *key, part).unionByName(inc.select(*key, part))
     staging = f"{path.rstrip('/')}_staging/{files.new_run_id()}"
     if files.has_data(spark, path):
-        months = inc.select(MONTH_COLUMN).distinct()
+        parts = inc.select(part).distinct()
         current = spark.read.parquet(path)
-        touched = current.join(months, MONTH_COLUMN, "left_semi")
-        kept = anti_by_key(touched, inc, key)
-        merged = kept.select(*columns, MONTH_COLUMN).unionByName(inc)
+        touched = current.join(parts, part, "left_semi")
+        kept = anti_by_key(touched, drop, key)
+        merged = kept.select(*columns, part).unionByName(inc)
     else:
         merged = inc
-    write_monthly(merged.drop(MONTH_COLUMN), staging, date_col, cluster_by)
+    write_monthly(merged.drop(part), staging, date_col, cluster_by, grain=grain)
     staged = spark.read.parquet(staging)
-    write_monthly(staged.drop(MONTH_COLUMN), path, date_col, cluster_by)
+    write_monthly(staged.drop(part), path, date_col, cluster_by, grain=grain)
     files.delete_own(spark, staging)
 
 
