@@ -55,10 +55,12 @@ def file_lines(files: DataFrame, drop_invalid_bytes: bool, keep: list[str]) -> D
     """One row per non-empty line: file columns ``keep``, line_no (1-based), line text and
     whether the line is complete (a body not ending in LF leaves its last line incomplete)."""
     text = body_text(F.col("content"), drop_invalid_bytes)
-    exploded = files.select(
-        *keep, F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
-        F.size(F.split(text, "\n", -1)).alias("_n"),
-        F.coalesce(F.substring(text, -1, 1) == F.lit("\n"), F.lit(False)).alias("_ends_lf"))
+    # Split each body once, before exploding, so per-line work never re-reads the body.
+    per_file = files.select(*keep, F.split(text, "\n", -1).alias("_lines"),
+                            F.coalesce(F.endswith(text, F.lit("\n")), F.lit(False)).alias("_ends_lf"))
+    per_file = per_file.withColumn("_n", F.size("_lines"))
+    exploded = per_file.select(*keep, "_n", "_ends_lf",
+                               F.posexplode("_lines").alias("_pos", "line"))
     lines = exploded.select(
         *keep, (F.col("_pos") + 1).cast("long").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("line"),
