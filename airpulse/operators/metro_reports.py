@@ -169,8 +169,12 @@ def ozone_temperature_correlation(clean: DataFrame, site_dim: DataFrame) -> Data
         "month", month_start(F.col("observed_date")))
     out = rows.groupBy("msa_code", "month").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_ozone"), F.avg("y").alias("mean_temp"),
-        F.corr("x", "y").alias("_corr"), F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
-    corr = F.when((F.col("n") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_corr"))
+        F.covar_pop("x", "y").alias("_cxy"), F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
+    # Pearson's r from population moments; the built-in corr divides by zero (an error
+    # under ANSI mode) when a variance is 0, so the division is only reached when both are
+    # positive.
+    corr = F.when((F.col("n") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+                  F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy")))
     return out.select("msa_code", "month", "n", "mean_ozone", "mean_temp", corr.alias("corr"))
 
 

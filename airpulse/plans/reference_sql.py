@@ -23,6 +23,7 @@ MODEL_DEPENDENCIES = {
     "site_hours": ["clean_readings", "site_dimension"],
     "metro_hours": ["site_hours"],
     "metro_days_flat": ["metro_hours", "metro_dimension"],
+    "metro_readings": ["clean_readings", "site_dimension"],
 }
 
 
@@ -48,8 +49,21 @@ def _order(names: list[str]) -> list[str]:
     return out
 
 
-def compose(name: str, reads: list[str]) -> str:
-    """The statement ``name`` with the models in ``reads`` (and theirs) as CTEs."""
+def reads_of(name: str) -> list[str]:
+    """Models a statement reads, from its ``-- reads: a, b`` header line."""
+    for d in SQL_DIRS:
+        p = d / f"{name}.sql"
+        if p.exists():
+            for ln in p.read_text().splitlines():
+                if ln.startswith("-- reads:"):
+                    return [x.strip() for x in ln[len("-- reads:"):].split(",") if x.strip()]
+    return []
+
+
+def compose(name: str, reads: list[str] | None = None) -> str:
+    """The statement ``name`` with the models it reads (and theirs) as CTEs."""
+    if reads is None:
+        reads = reads_of(name)
     ctes = [f"{m} AS (\n{load(m)}\n)" for m in _order(reads)]
     body = load(name)
     if not ctes:
