@@ -8,5 +8,5 @@ WITH h AS (
 SELECT md5(concat_ws('-', coalesce(h.site_id, ''),
                      coalesce(strftime(h.observed_at, '%Y-%m-%d %H:%M:%S') || '+00', ''))) AS id,
        h.observed_at, h.observed_date, h.site_id, h.observed_aqi, h.readings,
-       d.site_name, d.msa_code, d.msa_name, d.geo, d.elevation, d.country_code
+       d.site_name, d.data_source_agency, d.msa_code, d.msa_name, d.geo, d.elevation, d.country_code
 FROM h JOIN site_dimension d ON h.site_id = d.site_id

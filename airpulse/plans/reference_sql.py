@@ -24,6 +24,7 @@ MODEL_DEPENDENCIES = {
     "metro_hours": ["site_hours"],
     "metro_days_flat": ["metro_hours", "metro_dimension"],
     "metro_readings": ["clean_readings", "site_dimension"],
+    "metro_days_ids": ["metro_days_flat"],
 }
 
 

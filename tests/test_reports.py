@@ -19,6 +19,7 @@ SAME = [
     "metro_pollutant_trend", "metro_livability_ranking", "weekday_weekend_ozone",
     "metro_bad_air_episodes", "metro_exceedance_streaks", "metro_day_peak_contributors",
     "site_rolling_pollutant_means", "ozone_temperature_correlation", "geohash_cell_daily_aqi",
+    "nearest_metro_for_unmapped_sites", "site_reading_outliers", "clean_readings_check_failures",
 ]
 
 
@@ -64,3 +65,20 @@ def test_approx_quantiles_within_rank_bounds(spark):
             lo = v.index(got) + 1
             hi = n - v[::-1].index(got)
             assert min(abs(k - p * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quality_report_against_reference(spark, scale):
+    from airpulse.plans import core
+    base = data_dir(scale)
+    got = core.quality_report(spark, base)
+    assert got.count() == 46
+    assert_same(got, duck(base, compose("quality_report")))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_feed_bookkeeping_against_reference(spark, scale):
+    from airpulse.plans import ingest
+    base = data_dir(scale)
+    assert_same(ingest.late_feed_files(spark, base), duck(base, compose("late_feed_files")))
+    assert_same(ingest.feed_file_manifest(spark, base), duck(base, compose("feed_file_manifest")))
