@@ -46,3 +46,46 @@ def test_stream_outage_alerts_equal_batch(spark, scratch):
         "missing_hours >= 3")
     cols = ["site_id", "parameter_name", "gap_start", "gap_end", "missing_hours"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_stream_metro_tables_equal_batch(spark, scratch):
+    raw = tables.readings(spark, data_dir("sf0.001"))
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    raw.where(F.col("observed_at") >= "2024-02-10").write.parquet(f"{src}/c")
+    m = Models(spark, data_dir("sf0.001"))
+    out = f"{scratch}/out"
+    metro_update, alerts_path, days_path = rs.metro_updaters(out, m.site_dimension, m.metro_dimension)
+    hour_update, hours_path, hour_cols = rs.site_hour_aqi_updater(out)
+    update = rs.chain(metro_update, hour_update)
+    rs.run_clean_readings(spark, f"{src}/c", out, update)
+    raw.where(F.col("observed_at") < "2024-02-10").write.mode("append").parquet(f"{src}/c")
+    rs.run_clean_readings(spark, f"{src}/c", out, update)
+    from airpulse.sinks import versioned
+    from airpulse.sinks.tables import read_monthly
+    batch = Models(spark, readings=raw, site_snapshots=m.site_snapshots, site_msa_seed=m.site_msa_seed)
+    alerts = batch.metro_hours.where("mean_observed_aqi > 90")
+    cols = ["msa_code", "observed_at", "observed_date", "mean_observed_aqi", "max_observed_aqi", "number_of_sites"]
+    assert spark_rows(versioned.read_current(spark, alerts_path), cols) == spark_rows(alerts, cols)
+    day_cols = ["msa_code", "observed_date", "mean_observed_aqi", "max_observed_aqi", "number_of_sites",
+                "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold"]
+    assert spark_rows(read_monthly(spark, days_path, day_cols), day_cols) == \
+        spark_rows(batch.metro_bad_air_hours, day_cols)
+    want_hours = (batch.clean_readings.where("site_id is not null")
+                  .groupBy("site_id", "observed_at", "observed_date")
+                  .agg(F.max("observed_aqi").alias("observed_aqi"), F.count(F.lit(1)).alias("readings")))
+    assert spark_rows(read_monthly(spark, hours_path, hour_cols), hour_cols) == spark_rows(want_hours, hour_cols)
+
+
+def test_stream_feed_ingest_equals_parse(spark, scratch):
+    from airpulse.plans import ingest
+    from airpulse.streaming import feeds as fs
+    base = data_dir("odd")
+    land = tables.landing_files(spark, base)
+    src = f"{scratch}/landing"
+    land.where("file_id <= 3").write.parquet(src)
+    fs.ingest_hourly_stream(spark, src, f"{scratch}/out")
+    land.where("file_id > 3").write.mode("append").parquet(src)
+    got = fs.ingest_hourly_stream(spark, src, f"{scratch}/out", max_files_per_trigger=1)
+    cols = ["file_id", "line_no", *schemas.READINGS_COLUMNS]
+    assert spark_rows(got, cols) == spark_rows(ingest.parse_hourly_lines(spark, base), cols)
