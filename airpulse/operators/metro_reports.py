@@ -105,10 +105,10 @@ def approx_msa_month_aqi_quantiles(facts: DataFrame, accuracy: int = 10000) -> D
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def geohash_cell_daily_aqi(facts: DataFrame) -> DataFrame:
+def geohash_cell_daily_aqi(clean: DataFrame, site_dim: DataFrame) -> DataFrame:
     """Daily AQI per 5-character geohash cell (about 5 km)."""
     from airpulse.operators.site_reports import distinct_site_hours
-    rows = distinct_site_hours(facts).withColumn("cell", point_geohash(F.col("geo"), 5))
+    rows = distinct_site_hours(clean, site_dim).withColumn("cell", point_geohash(F.col("geo"), 5))
     return (rows.groupBy("cell", "observed_date")
             .agg(F.count_distinct("site_id").alias("sites"),
                  F.count(F.lit(1)).alias("site_hours"),

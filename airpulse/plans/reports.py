@@ -21,7 +21,8 @@ def _days(m: Models) -> DataFrame:
 
 def site_daily_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and day: hours reported, scored hours, worst and mean AQI, hours above 90."""
-    return site_reports.site_daily_aqi(Models(spark, base_dir).site_hours)
+    m = Models(spark, base_dir)
+    return site_reports.site_daily_aqi(m.clean_readings, m.site_dimension)
 
 
 def dominant_pollutant_hours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +125,8 @@ def approx_msa_month_aqi_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 def geohash_cell_daily_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily AQI per 5-character geohash cell."""
-    return metro_reports.geohash_cell_daily_aqi(Models(spark, base_dir).site_hours)
+    m = Models(spark, base_dir)
+    return metro_reports.geohash_cell_daily_aqi(m.clean_readings, m.site_dimension)
 
 
 def metro_pollutant_trend(spark: SparkSession, base_dir: str) -> DataFrame:

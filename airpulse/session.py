@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Let a small table split into as many scan tasks as there are cores; large tables
+    # are still split by spark.sql.files.maxPartitionBytes.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
 
