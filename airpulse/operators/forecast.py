@@ -71,10 +71,17 @@ def forecast_bad_air_hours(days: DataFrame, cutoff=None, model_path: str | None
         scored = vmodel.transform(val_part).join(vlevel, "msa_code", "left").withColumn(
             "base", F.coalesce("m", F.lit(0.0)))
         use_model = _mae(scored, "prediction") <= _mae(scored, "base")
-    if use_model:
+    if model_path:
+        # Both the tree model and the per-metro fallback levels are kept for later days,
+        # with the choice made on this run.
+        level.write.mode("overwrite").parquet(f"{model_path}/metro_levels")
+        level.sparkSession.createDataFrame([(bool(use_model),)], "use_model boolean") \
+            .write.mode("overwrite").parquet(f"{model_path}/choice")
+    if not train.isEmpty():
         model = _pipeline().fit(train)
         if model_path:
-            model.write().overwrite().save(model_path)
+            model.write().overwrite().save(f"{model_path}/trees")
+    if use_model:
         pred = model.transform(test).select("msa_code", "observed_date", "label",
                                             F.col("prediction").alias("p"))
     else:
@@ -86,4 +93,5 @@ def forecast_bad_air_hours(days: DataFrame, cutoff=None, model_path: str | None
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The tree model saved by :func:`forecast_bad_air_hours` under ``model_path``."""
+    return PipelineModel.load(f"{path}/trees")

@@ -46,13 +46,18 @@ def build_clean_site_snapshots(spark: SparkSession, base_dir: str,
     return read_monthly(spark, path, schemas.CLEAN_SITES_COLUMNS)
 
 
-def load_site_mapping(spark: SparkSession, base_dir: str, view_name: str = "site_mapping") -> DataFrame:
-    """Publish the hand-kept mapping as a temporary view and log its checks.
+def load_site_mapping(spark: SparkSession, base_dir: str, view_name: str = "site_mapping",
+                      checks_path: str | None = None) -> DataFrame:
+    """Publish the hand-kept mapping as a temporary view and record its checks (site_id
+    unique; site_id, msa_code and msa_name not NULL) in a check table.
 
-    Repeated site ids are kept; the checks report them (see :func:`mapping_checks`).
+    Repeated site ids are kept; the checks report them and never stop the load.
     """
     mapping = Models(spark, base_dir).site_mapping
     mapping.createOrReplaceTempView(view_name)
+    path = _out(spark, checks_path, "site_mapping_checks")
+    quality.run_checks({"site_mapping": mapping}, quality.DECLARED_CHECKS) \
+        .coalesce(1).write.mode("overwrite").parquet(path)
     return spark.table(view_name)
 
 
