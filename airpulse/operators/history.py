@@ -75,12 +75,14 @@ def attach_site_as_of(clean: DataFrame, history: DataFrame) -> DataFrame:
     for open versions), then joined on (site_id, day) by equality, so no reading is
     paired with versions of other days.
     """
-    last_day = clean.agg(F.max("observed_date").alias("_last"))
-    days = (history.crossJoin(last_day)
+    # The last reading day is one value; it is passed to the plan as a literal.
+    last_day = clean.agg(F.max("observed_date")).first()[0]
+    last = F.lit(last_day).cast("date") if last_day is not None else F.col("valid_from")
+    days = (history
             .select("site_id", "msa_code", "msa_name", "latitude", "longitude",
                     F.explode(F.sequence(
                         F.col("valid_from"),
-                        F.coalesce(F.date_sub("valid_to", 1), F.greatest("_last", "valid_from"))))
+                        F.coalesce(F.date_sub("valid_to", 1), F.greatest(last, F.col("valid_from")))))
                     .alias("observed_date"))
             .where(F.col("observed_date").isNotNull()))
     joined = clean.join(days, ["site_id", "observed_date"], "left")

@@ -188,11 +188,48 @@ def late_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     already holds (at or before its latest hour)."""
     hourly = feeds.hourly_files(tables.landing_files(spark, base_dir)).select(
         "file_id", "path", "file_hour", "modified_at")
-    mark = tables.readings(spark, base_dir).agg(F.max("observed_at").alias("_mark"))
+    # The raw table's latest hour is one value; it is passed to the plan as a literal.
+    mark = tables.readings(spark, base_dir).agg(F.max("observed_at")).first()[0]
     first = pick_first(hourly, ["path"], [F.col("modified_at").alias("t"), F.col("file_id").alias("f")],
                        ["file_id"]).select("path", F.col("file_id").alias("_first"))
-    flagged = (hourly.join(first, "path").crossJoin(mark)
+    behind = F.lit(False) if mark is None else F.coalesce(F.col("file_hour") <= F.lit(mark), F.lit(False))
+    flagged = (hourly.join(first, "path")
                .select("file_id", "path", "file_hour", "modified_at",
                        (F.col("file_id") != F.col("_first")).alias("is_refetch"),
-                       F.coalesce(F.col("file_hour") <= F.col("_mark"), F.lit(False)).alias("behind_mark")))
+                       behind.alias("behind_mark")))
     return flagged.where(F.col("is_refetch") | F.col("behind_mark"))
+
+
+def ingest_hourly_range(spark: SparkSession, base_url: str, start_date: str, end_date: str,
+                        landing_path: str, out_dir: str, region: str = "r000",
+                        fetch_only: bool = False, tasks: int | None = None) -> DataFrame:
+    """Fetch the hourly and site feed files of a date range, append the successful
+    fetches to the landing table, and (unless ``fetch_only``) load them into the raw
+    tables. Returns the per-file fetch outcome.
+
+    Files already in the landing table are not fetched again, so a stopped range job
+    resumes where it left off; loading skips files already loaded (see ``ingest_files``).
+    """
+    from airpulse.sources import fetch
+    manifest = fetch.feed_manifest(spark, base_url, start_date, end_date, region)
+    have = files.has_data(spark, landing_path)
+    if have:
+        landed = spark.read.parquet(landing_path).select("path").distinct()
+        manifest = manifest.join(landed, "path", "left_anti")
+    fetched = fetch.fetch_files(manifest, tasks=tasks)
+    staging = f"{out_dir}_staging/{files.new_run_id()}"
+    fetched.write.parquet(staging)
+    fetched = spark.read.parquet(staging)
+    first_id = (spark.read.parquet(landing_path).agg(F.max("file_id")).first()[0] or 0) + 1 if have else 1
+    fetch.as_landing_rows(fetched, first_id).write.mode("append").parquet(landing_path)
+    if not fetch_only:
+        landing = spark.read.parquet(landing_path)
+        ingest_files(spark, feeds.hourly_files(landing), feeds.parse_hourly, "file_hour",
+                     schemas.READINGS_COLUMNS, f"{out_dir}/hourly")
+        ingest_files(spark, feeds.site_files(landing), feeds.parse_sites, "file_date",
+                     schemas.SITE_SNAPSHOTS_COLUMNS, f"{out_dir}/sites")
+    run_log = f"{out_dir}/fetch_log/run={files.new_run_id()}"
+    fetched.select("path", "url", "fetch_status", "http_status", "modified_at", "length") \
+        .write.parquet(run_log)
+    files.delete_own(spark, staging)
+    return spark.read.parquet(run_log)
