@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, spaces around.
-PLAIN_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+PLAIN_DECIMAL = r"^\s*[+-]?\d+(\.\d+)?\s*$"
 
 # Tokens that stand for a missing value in the feed files.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan"]

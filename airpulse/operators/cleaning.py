@@ -63,9 +63,8 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
 
 def score_readings(raw: DataFrame) -> DataFrame:
-    """Every raw reading with its AQI; repeats and invalid rows kept."""
-    return raw.select("observed_at", "site_id", "parameter_name", "reporting_units",
-                      clean_value(F.col("value")).alias("value"),
+    """Every raw reading with its AQI; repeats and invalid rows kept, values as read."""
+    return raw.select("observed_at", "site_id", "parameter_name", "reporting_units", "value",
                       score_aqi(F.col("parameter_name"), F.col("reporting_units"),
                                 F.col("value")).alias("observed_aqi"))
 

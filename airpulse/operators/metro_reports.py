@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from airpulse.functions.geo import centroid_from_sums, centroid_sums, point_geohash
 from airpulse.functions.time import month_start
-from airpulse.operators.ordering import pick_first
 from airpulse.operators.rollups import metro_site_hours
 
 

@@ -11,7 +11,8 @@ from airpulse.functions.time import month_start
 from airpulse.operators.cleaning import READING_KEY, SITE_KEY, is_valid_reading
 
 
-def invalid_reading(df: DataFrame = None):
+def invalid_reading():
+    """Rows the clean readings drop as invalid (value NULL, NaN or negative, not TEMP)."""
     return ~is_valid_reading(F.col("value"), F.col("parameter_name"))
 
 

@@ -3,7 +3,7 @@ SELECT md5(concat_ws('-', coalesce(strftime(observed_date, '%Y-%m-%d'), ''), coa
                      coalesce(parameter_name, ''))) AS id,
        observed_date, parameter_name, site_id, site_name, data_source_id, data_source_agency,
        latitude, longitude,
-       CASE WHEN regexp_full_match(elevation, '\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*')
+       CASE WHEN regexp_full_match(elevation, '\s*[+-]?\d+(\.\d+)?\s*')
             THEN TRY_CAST(trim(elevation) AS DOUBLE) END AS elevation,
        epa_region,
        coalesce(country_code, CASE WHEN data_source_id = 'MOE' THEN 'JP' END) AS country_code,

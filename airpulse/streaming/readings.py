@@ -74,21 +74,12 @@ def run_clean_readings(spark: SparkSession, source_path: str, out_dir: str,
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stream's clean table (empty, with the table's schema, before the first batch)."""
     if not files.has_data(spark, clean_table(out_dir)):
-        return spark.createDataFrame([], cleaning_schema(spark))
+        return spark.createDataFrame([], schemas.CLEAN_READINGS_SCHEMA)
     return read_monthly(spark, clean_table(out_dir), schemas.CLEAN_READINGS_COLUMNS)
 
 
-def cleaning_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("id", T.StringType()), T.StructField("observed_at", T.TimestampNTZType()),
-        T.StructField("observed_date", T.DateType()), T.StructField("site_id", T.StringType()),
-        T.StructField("site_name", T.StringType()), T.StructField("data_source_agency", T.StringType()),
-        T.StructField("parameter_name", T.StringType()), T.StructField("reporting_units", T.StringType()),
-        T.StructField("observed_value", T.DoubleType()), T.StructField("observed_aqi", T.DoubleType())])
-
-
 def _rows_at(spark: SparkSession, target: str, keys: DataFrame, on: list[str]) -> DataFrame:
     """Clean rows matching ``keys`` on ``on``, reading only the touched day partitions."""
     days = keys.select(F.to_date(F.col("observed_date")).alias(DAY_COLUMN)).distinct() \
