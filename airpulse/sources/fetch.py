@@ -4,7 +4,8 @@ A manifest (one row per file: ``path`` to store it under, ``url`` to fetch) is s
 tasks; each task downloads its files with a timeout and a few retries and returns one row
 per file with the body, its length, an HTTP-like status and the fetch time. The rows have
 the landing table's shape, so they can be appended to it and parsed by the ingest jobs.
-Bodies are kept only for successful fetches; an error page is never stored as data.
+Bodies are kept only for successful fetches; an error page, an empty body or a body cut
+off mid-line gets its status and is never stored as data.
 """
 
 from __future__ import annotations
@@ -52,6 +53,18 @@ def _fetch_one(url: str, timeout: float, retries: int):
     return last[0], last[1], None
 
 
+def body_status(body: bytes) -> str:
+    """'empty', 'error_page' (an HTML page served in place of data), 'truncated' (no final
+    line end) or 'ok', as the fetch-status report classifies stored fetches."""
+    if not body:
+        return "empty"
+    if body.lstrip()[:1] == b"<":
+        return "error_page"
+    if not body.endswith(b"\n"):
+        return "truncated"
+    return "ok"
+
+
 def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float = 60.0,
                 retries: int = 3) -> DataFrame:
     """Fetch every (path, url) of ``manifest``; one row per file."""
@@ -60,6 +73,10 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
             rows = []
             for path, url in zip(pdf["path"], pdf["url"]):
                 status, code, body = _fetch_one(url, timeout, retries)
+                if status == "ok":
+                    status = body_status(body)
+                    if status != "ok":
+                        body = None
                 rows.append((path, url, status, code, datetime.datetime.utcnow().replace(microsecond=0),
                              len(body) if body is not None else 0, body))
             yield pd.DataFrame(rows, columns=["path", "url", "fetch_status", "http_status",

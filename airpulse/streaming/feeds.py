@@ -9,6 +9,7 @@ appending twice; the checkpoint's offsets make a restart skip processed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airpulse import schemas
 from airpulse.sinks import files
@@ -38,7 +39,8 @@ def _run(spark: SparkSession, landing_path: str, out_dir: str, rows_fn, columns:
          .option("checkpointLocation", f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).foreachBatch(load).start())
     q.awaitTermination()
-    return spark.read.parquet(raw_path)
+    # file_id comes back from the partition folder names; restore its declared type.
+    return spark.read.parquet(raw_path).withColumn("file_id", F.col("file_id").cast("long"))
 
 
 def ingest_hourly_stream(spark: SparkSession, landing_path: str, out_dir: str,
