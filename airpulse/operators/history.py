@@ -88,3 +88,25 @@ def attach_site_as_of(clean: DataFrame, history: DataFrame) -> DataFrame:
     joined = clean.join(days, ["site_id", "observed_date"], "left")
     return joined.select("id", "observed_at", "site_id", "parameter_name", "observed_aqi",
                          "msa_code", "msa_name", "latitude", "longitude")
+
+
+def metro_site_hours_as_of(clean: DataFrame, history_df: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Site-hours with the metro their site belonged to on the reading's day.
+
+    The metro comes from the site's history version of that day, each part filled from
+    the hand-kept mapping when the version has none (as the current site record does); a
+    site listed twice in the mapping counts once per listing. Hours of sites without a
+    metro name that day are left out.
+    """
+    as_of = attach_site_as_of(clean, history_df)
+    seed = mapping.select("site_id", F.col("msa_code").alias("seed_code"),
+                          F.col("msa_name").alias("seed_name"))
+    rows = as_of.join(seed, "site_id", "left").select(
+        "site_id", "observed_at", "observed_aqi",
+        F.coalesce("msa_code", "seed_code").alias("msa_code"),
+        F.coalesce("msa_name", "seed_name").alias("msa_name"), "seed_code")
+    # One row per site-hour and mapping listing, like the facts of the current record.
+    hours = (rows.where(F.col("site_id").isNotNull())
+             .groupBy("site_id", "observed_at", "msa_code", "msa_name", "seed_code")
+             .agg(F.max("observed_aqi").alias("observed_aqi")))
+    return hours.where(F.col("msa_name").isNotNull()).withColumn("observed_date", F.to_date("observed_at"))

@@ -186,3 +186,18 @@ def forecast_metro_bad_air_hours(spark: SparkSession, base_dir: str, cutoff: str
     days = metro_days_flat(daily_from_hours(m.metro_hours, m.threshold), m.metro_dimension)
     out = out_dir or job_dir(spark, base_dir, "forecast")
     return forecast_bad_air_hours(days, cutoff, model_path=f"{out}/model")
+
+
+def metro_bad_air_hours_as_of(spark: SparkSession, base_dir: str, threshold: float = 90.0) -> DataFrame:
+    """Bad-air hours per metro and day, with each site counted in the metro it belonged
+    to on the reading's day (from the site history) rather than in its current metro."""
+    m = Models(spark, base_dir, threshold=threshold)
+    hours = history.metro_site_hours_as_of(m.clean_readings, history.build_history(m.clean_site_snapshots),
+                                           m.site_mapping)
+    metro = (hours.groupBy("msa_code", "observed_at", "observed_date")
+             .agg(F.avg("observed_aqi").alias("mean_observed_aqi"),
+                  F.max("observed_aqi").alias("max_observed_aqi"),
+                  F.count(F.lit(1)).alias("number_of_sites")))
+    return daily_from_hours(metro, threshold).select(
+        "msa_code", "observed_date", "mean_observed_aqi", "max_observed_aqi", "number_of_sites",
+        "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold")

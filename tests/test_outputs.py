@@ -144,3 +144,33 @@ def test_forecast_beats_training_mean(spark, scratch):
     base_pred = pred.msa_code.map(train).fillna(0.0)
     assert pred.predicted.between(0, 24).all()
     assert (pred.predicted - pred.actual).abs().mean() <= (base_pred - pred.actual).abs().mean()
+
+
+def test_metro_hours_as_of_against_range_join(spark):
+    base = data_dir("sf0.01")
+    m = Models(spark, base)
+    got = incremental.metro_bad_air_hours_as_of(spark, base)
+    # Reference: the version of each reading's day by a range join, then the same roll-up.
+    h = history.build_history(m.clean_site_snapshots)
+    c = m.clean_readings.where("site_id is not null")
+    cond = ((c.site_id == h.site_id) & (h.valid_from <= c.observed_date)
+            & (h.valid_to.isNull() | (h.valid_to > c.observed_date)))
+    r = c.join(h, cond, "left").select(c.site_id, c.observed_at, c.observed_date, c.observed_aqi,
+                                       h.msa_code, h.msa_name)
+    seed = m.site_mapping.select("site_id", F.col("msa_code").alias("sc"), F.col("msa_name").alias("sn"))
+    r = r.join(seed, "site_id", "left").select(
+        "site_id", "observed_at", "observed_date", "observed_aqi", "sc",
+        F.coalesce("msa_code", "sc").alias("msa_code"), F.coalesce("msa_name", "sn").alias("msa_name"))
+    sh = r.groupBy("site_id", "observed_at", "observed_date", "msa_code", "msa_name", "sc").agg(
+        F.max("observed_aqi").alias("a")).where("msa_name is not null")
+    mh = sh.groupBy("msa_code", "observed_at", "observed_date").agg(
+        F.avg("a").alias("mean"), F.max("a").alias("mx"), F.count(F.lit(1)).alias("n"))
+    want = mh.groupBy("msa_code", "observed_date").agg(
+        F.avg("mean").alias("mean_observed_aqi"), F.max("mx").alias("max_observed_aqi"),
+        F.max("n").alias("number_of_sites"),
+        F.sum(F.when(F.col("mean") > 90, 1).otherwise(0)).cast("long").alias("hours_mean_above_aqi_threshold"),
+        F.sum(F.when(F.col("mx") > 90, 1).otherwise(0)).cast("long").alias("hours_max_above_aqi_threshold"))
+    cols = ["msa_code", "observed_date", "mean_observed_aqi", "max_observed_aqi", "number_of_sites",
+            "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
+    assert got.count() > 0
