@@ -8,6 +8,8 @@ that later actions start from the written files rather than recomputing the line
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ from airpulse.sinks.tables import read_monthly, write_clustered, write_monthly
 from airpulse.sources import tables
 
 
-def _out(spark: SparkSession, out_path: str | None, name: str) -> str:
-    return out_path or work_path(spark, "tables", name)
+def output_dir(spark: SparkSession, out_path: str | None, name: str, base_dir: str = "") -> str:
+    """Explicit output path, or a per-source table folder below the shared folder."""
+    if out_path:
+        return out_path
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
+    return work_path(spark, "tables", tag, name)
 
 
 def score_readings_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,18 +37,18 @@ def score_readings_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_clean_readings(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Valid, unique, scored readings, written in month partitions of observed_at and
     clustered by site, parameter and day."""
-    path = _out(spark, out_path, "clean_readings")
+    path = output_dir(spark, out_path, "clean_readings", base_dir)
     write_monthly(Models(spark, base_dir).clean_readings, path, "observed_at",
-                  ["site_id", "parameter_name", "observed_date"])
+                  ["site_id", "parameter_name", "observed_date"], replace_all=True)
     return read_monthly(spark, path, schemas.CLEAN_READINGS_COLUMNS)
 
 
 def build_clean_site_snapshots(spark: SparkSession, base_dir: str,
                                out_path: str | None = None) -> DataFrame:
     """Unique, typed site snapshots in month partitions of observed_date."""
-    path = _out(spark, out_path, "clean_site_snapshots")
+    path = output_dir(spark, out_path, "clean_site_snapshots", base_dir)
     write_monthly(Models(spark, base_dir).clean_site_snapshots, path, "observed_date",
-                  ["site_id", "parameter_name", "observed_date"])
+                  ["site_id", "parameter_name", "observed_date"], replace_all=True)
     return read_monthly(spark, path, schemas.CLEAN_SITES_COLUMNS)
 
 
@@ -55,7 +61,7 @@ def load_site_mapping(spark: SparkSession, base_dir: str, view_name: str = "site
     """
     mapping = Models(spark, base_dir).site_mapping
     mapping.createOrReplaceTempView(view_name)
-    path = _out(spark, checks_path, "site_mapping_checks")
+    path = output_dir(spark, checks_path, "site_mapping_checks", base_dir)
     quality.run_checks({"site_mapping": mapping}, quality.DECLARED_CHECKS) \
         .coalesce(1).write.mode("overwrite").parquet(path)
     return spark.table(view_name)
@@ -69,32 +75,32 @@ def mapping_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_site_dimension(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """The current record of each site, rewritten whole and clustered by site_id."""
-    path = _out(spark, out_path, "site_dimension")
+    path = output_dir(spark, out_path, "site_dimension", base_dir)
     write_clustered(Models(spark, base_dir).site_dimension, path, ["site_id"])
     return spark.read.parquet(path).select(*schemas.SITE_DIMENSION_COLUMNS)
 
 
 def build_metro_dimension(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """One record per metro code, rewritten whole and clustered by msa_code."""
-    path = _out(spark, out_path, "metro_dimension")
+    path = output_dir(spark, out_path, "metro_dimension", base_dir)
     write_clustered(Models(spark, base_dir).metro_dimension, path, ["msa_code"])
     return spark.read.parquet(path).select(*schemas.METRO_DIMENSION_COLUMNS)
 
 
 def build_site_hours(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Nested site-hour facts in month partitions of observed_at."""
-    path = _out(spark, out_path, "site_hours")
+    path = output_dir(spark, out_path, "site_hours", base_dir)
     write_monthly(Models(spark, base_dir).site_hours, path, "observed_at",
-                  ["site_id", "observed_date"])
+                  ["site_id", "observed_date"], replace_all=True)
     return read_monthly(spark, path, schemas.SITE_HOURS_COLUMNS)
 
 
 def build_metro_days(spark: SparkSession, base_dir: str, out_path: str | None = None,
                      threshold: float = rollups.DEFAULT_THRESHOLD) -> DataFrame:
     """The metro-day mart in month partitions of observed_date, clustered by metro name."""
-    path = _out(spark, out_path, "metro_days")
+    path = output_dir(spark, out_path, "metro_days", base_dir)
     write_monthly(Models(spark, base_dir, threshold=threshold).metro_days, path,
-                  "observed_date", ["msa_name"])
+                  "observed_date", ["msa_name"], replace_all=True)
     return read_monthly(spark, path, schemas.METRO_DAYS_COLUMNS)
 
 
@@ -128,7 +134,7 @@ def quality_report(spark: SparkSession, base_dir: str, out_path: str | None = No
         "site_hours": m.site_hours,
         "metro_days": m.metro_days,
     }, quality.DECLARED_CHECKS)
-    path = _out(spark, out_path, "quality_report")
+    path = output_dir(spark, out_path, "quality_report", base_dir)
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("table_name", "check", "column_name",
                                            F.col("failures").cast("long").alias("failures"))

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse import schemas
+from airpulse import __version__, schemas
 from airpulse.functions.time import epoch_micros
 from airpulse.operators.ordering import pick_first
 from airpulse.session import work_path
@@ -24,9 +24,13 @@ from airpulse.sources import feeds, tables
 
 
 def job_dir(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Per-source working folder of a stateful job below the shared folder."""
+    """Per-source working folder of a stateful job below the shared folder.
+
+    The library version is part of the path: stream checkpoints and load progress of one
+    release are resumed by that release only, never by one with a changed state layout.
+    """
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
-    return work_path(spark, "jobs", tag, name)
+    return work_path(spark, "jobs", f"v{__version__}", tag, name)
 
 
 # Parsing ------------------------------------------------------------------------------

@@ -8,7 +8,6 @@ from airpulse.operators import intervals, metro_reports, quality, raw_profiles,
 from airpulse.operators.dimensions import latest_complete_sites
 from airpulse.operators.rollups import daily_from_hours
 from airpulse.plans.models import Models
-from airpulse.session import work_path
 
 
 
@@ -228,6 +227,7 @@ def clean_readings_check_failures(spark: SparkSession, base_dir: str,
     m = Models(spark, base_dir)
     cols = ["id", "observed_at", "site_id", "parameter_name", "observed_value", "observed_aqi"]
     bad = quality.failing_rows(m.clean_readings, "clean_readings", quality.DECLARED_CHECKS, "id", cols)
-    path = out_path or work_path(spark, "tables", "clean_readings_quarantine")
+    from airpulse.plans.core import output_dir
+    path = output_dir(spark, out_path, "clean_readings_quarantine", base_dir)
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("id", "check", "column_name", *cols[1:])

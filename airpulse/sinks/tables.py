@@ -31,11 +31,11 @@ def with_month(df: DataFrame, date_col: str, grain: str = "month") -> DataFrame:
 
 
 def write_monthly(df: DataFrame, path: str, date_col: str, cluster_by: list[str],
-                  mode: str = "overwrite", grain: str = "month") -> None:
+                  mode: str = "overwrite", grain: str = "month", replace_all: bool = False) -> None:
     """Write ``df`` in month partitions of ``date_col``, clustered by ``cluster_by``.
 
-    With ``mode="overwrite"`` and dynamic partition overwrite, only the months present
-    in ``df`` are replaced.
+    By default only the partitions present in ``df`` are replaced (dynamic partition
+    overwrite); with ``replace_all`` the whole table is replaced, as a full build needs.
     """
     part, _ = _grain(grain)
     out = with_month(df, date_col, grain)
@@ -43,7 +43,7 @@ def write_monthly(df: DataFrame, path: str, date_col: str, cluster_by: list[str]
     (out.repartitionByRange(*[F.col(k) for k in keys])
         .sortWithinPartitions(*keys)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(part)
         .parquet(path))
 
