@@ -22,6 +22,7 @@ from airpulse.sinks import files, versioned
 from airpulse.sinks.tables import DAY_COLUMN, merge_months, read_monthly
 
 CLUSTER = ["site_id", "parameter_name", "observed_date"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,6 +49,12 @@ def run_clean_readings(spark: SparkSession, source_path: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> str:
     """Process every file available under ``source_path`` and stop (restartable)."""
     target = clean_table(out_dir)
+    # Per-key winners accumulate for every key ever seen; keep them in RocksDB (on local
+    # disk, snapshotted to the checkpoint) rather than on the JVM heap, unless the
+    # session already chose a state store.
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
