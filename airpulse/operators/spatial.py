@@ -4,44 +4,81 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airpulse.functions.geo import EARTH_RADIUS_KM, great_circle_km
 
-# Metros are handed to each site as arrays of at most this many centroids, so a row never
-# carries more than this, however many metros exist.
-METRO_BLOCK = 2000
+# Finest grid cell of the nearest-metro search, as a side on the unit sphere (about 64 km).
+NEAREST_BASE_CELL = 0.01
 
 
-def nearest_metro(sites: DataFrame, metros: DataFrame) -> DataFrame:
-    """For each site (site_id, lon, lat) the nearest metro (msa_code, lon, lat) by
-    great-circle distance, ties to the smallest code.
+def _unit(lon, lat):
+    la, lo = F.radians(lat), F.radians(lon)
+    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
+
 
-    Metros are packed into blocks of at most ``METRO_BLOCK`` entries; each site meets
-    every block once and keeps the block's best with an array fold, then the best over
-    blocks is taken. Nothing is broadcast whose size has not been bounded, and no
-    site x metro pair is ever materialised as a row.
+def _cells(x, y, z, side):
+    return [F.floor(c / side).cast("long") for c in (x, y, z)]
+
+
+def nearest_metro(sites: DataFrame, metros: DataFrame, base_cell: float = NEAREST_BASE_CELL) -> DataFrame:
+    """For each site (site_id, lon, lat) the nearest metro (msa_code, lon, lat) by
+    great-circle distance, ties to the smallest code. Exact, with no all-pairs step.
+
+    Points are placed on the unit sphere and bucketed on grids of side base_cell * 2^L.
+    Chord length grows with great-circle distance, and two points a chord ``c`` apart
+    differ by at most floor(c / side) + 1 cells along each axis. Each site first takes
+    the finest level whose 27 neighbouring cells hold a metro; the best of those bounds
+    the chord to the answer by 2 * sqrt(3) * side, so the site then meets the metros of
+    at most 9 x 9 x 9 cells of that level, and keeps the nearest.
     """
-    numbered = metros.withColumn(
-        "_block", F.floor((F.row_number().over(Window.orderBy("msa_code")) - 1) / METRO_BLOCK))
-    blocks = numbered.groupBy("_block").agg(
-        F.collect_list(F.struct(F.col("msa_code").alias("code"), F.col("lon").alias("mlon"),
-                                F.col("lat").alias("mlat"))).alias("_metros"))
-    paired = sites.join(blocks, how="cross")
-
-    def dist(m):
-        return great_circle_km(F.col("lon"), F.col("lat"), m["mlon"], m["mlat"])
-    init = F.struct(F.lit(None).cast("double").alias("d"), F.lit(None).cast("string").alias("code"))
-
-    def better(acc, m):
-        d = dist(m)
-        take = acc["d"].isNull() | (d < acc["d"]) | ((d == acc["d"]) & (m["code"] < acc["code"]))
-        return F.when(take, F.struct(d.alias("d"), m["code"].alias("code"))).otherwise(acc)
-    best = paired.select("site_id", F.aggregate("_metros", init, better).alias("_b"))
-    out = best.groupBy("site_id").agg(F.min(F.struct(F.col("_b.d").alias("d"),
-                                                     F.col("_b.code").alias("code"))).alias("_m"))
-    return out.select("site_id", F.col("_m.code").alias("msa_code"), F.col("_m.d").alias("distance_km"))
+    levels = list(range(int(math.ceil(math.log2(2.0 / base_cell))) + 1))
+    sides = F.array(*[F.lit(base_cell * 2 ** L) for L in levels])
+    mx, my, mz = _unit(F.col("lon"), F.col("lat"))
+    m = metros.select("msa_code", F.col("lon").alias("mlon"), F.col("lat").alias("mlat"),
+                      mx.alias("mx"), my.alias("my"), mz.alias("mz"))
+    m_cells = m.select("*", F.explode(F.array(*[F.lit(L) for L in levels])).alias("level"))
+    m_cells = m_cells.withColumn("_side", F.element_at(sides, F.col("level") + 1))
+    m_cells = m_cells.select("*", *[c.alias(n) for c, n in zip(
+        _cells(F.col("mx"), F.col("my"), F.col("mz"), F.col("_side")), ["cx", "cy", "cz"])])
+    occupied = m_cells.select("level", "cx", "cy", "cz").distinct()
+
+    sx, sy, sz = _unit(F.col("lon"), F.col("lat"))
+    s = sites.select("site_id", "lon", "lat", sx.alias("sx"), sy.alias("sy"), sz.alias("sz"))
+
+    def around(df, radius_col):
+        """Rows of ``df`` once per cell within ``radius_col`` cells of the site's cell."""
+        side = F.element_at(sides, F.col("level") + 1)
+        base = df.select("*", *[c.alias(n) for c, n in zip(
+            _cells(F.col("sx"), F.col("sy"), F.col("sz"), side), ["hx", "hy", "hz"])])
+        rng = F.sequence(-F.col(radius_col), F.col(radius_col))
+        return (base.select("*", F.explode(rng).alias("dx")).select("*", F.explode(rng).alias("dy"))
+                .select("*", F.explode(rng).alias("dz"))
+                .select("*", (F.col("hx") + F.col("dx")).alias("cx"), (F.col("hy") + F.col("dy")).alias("cy"),
+                        (F.col("hz") + F.col("dz")).alias("cz")))
+
+    # 1. Finest level with a metro among the 27 neighbouring cells.
+    per_level = s.select("*", F.explode(F.array(*[F.lit(L) for L in levels])).alias("level")) \
+        .withColumn("_r", F.lit(1))
+    hit = around(per_level, "_r").join(occupied, ["level", "cx", "cy", "cz"], "left_semi")
+    level = hit.groupBy("site_id").agg(F.min("level").alias("level"))
+    s_l = s.join(level, "site_id")
+
+    def chord(df):
+        return F.sqrt(F.pow(F.col("sx") - F.col("mx"), 2) + F.pow(F.col("sy") - F.col("my"), 2)
+                      + F.pow(F.col("sz") - F.col("mz"), 2))
+
+    # 2. Best chord among those cells bounds the search radius at that level.
+    near = around(s_l.withColumn("_r", F.lit(1)), "_r").join(m_cells, ["level", "cx", "cy", "cz"])
+    bound = near.groupBy("site_id").agg(F.min(chord(near)).alias("_c"))
+    s_r = s_l.join(bound, "site_id").withColumn(
+        "_r", (F.floor(F.col("_c") / F.element_at(sides, F.col("level") + 1)) + 1).cast("int"))
+    # 3. Every metro within that radius competes on great-circle distance.
+    cand = around(s_r, "_r").join(m_cells, ["level", "cx", "cy", "cz"])
+    d = great_circle_km(F.col("lon"), F.col("lat"), F.col("mlon"), F.col("mlat"))
+    best = cand.groupBy("site_id").agg(F.min(F.struct(d.alias("d"), F.col("msa_code").alias("code"))).alias("_m"))
+    return best.select("site_id", F.col("_m.code").alias("msa_code"), F.col("_m.d").alias("distance_km"))
 
 
 def nearest_metro_for_unmapped_sites(site_dim: DataFrame, metro_dim: DataFrame) -> DataFrame:

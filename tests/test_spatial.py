@@ -66,3 +66,29 @@ def test_real_sites(spark):
            if r.geo is not None and (r.geo.longitude, r.geo.latitude) != (0.0, 0.0)}
     got = {r.site_id: (r.group_id, r.group_size) for r in colocated_site_groups(dim).collect()}
     assert got == _brute(pts)
+
+
+def test_nearest_metro_edge_cases(spark):
+    import random
+
+    from airpulse.operators.spatial import nearest_metro
+    rnd = random.Random(7)
+    # Made-up metros and sites: random points plus the antimeridian, both poles, a site far
+    # from every metro, and a site exactly between two metros (a tie).
+    metros = [(f"M{i:03d}", rnd.uniform(-180, 180), rnd.uniform(-60, 70)) for i in range(40)]
+    metros += [("M900", 179.9, 10.0), ("M901", -179.9, 10.0), ("M902", 0.0, 89.9), ("M903", 10.0, 0.0),
+               ("M904", 12.0, 0.0)]
+    sites = [(f"S{i:03d}", rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for i in range(60)]
+    sites += [("S900", 180.0, 10.0), ("S901", 45.0, 90.0), ("S902", 11.0, 0.0), ("S903", -170.0, -89.0)]
+    m = spark.createDataFrame(metros, "msa_code string, lon double, lat double")
+    s = spark.createDataFrame(sites, "site_id string, lon double, lat double")
+    got = {r.site_id: (r.msa_code, r.distance_km) for r in nearest_metro(s, m).collect()}
+
+    def km(a, b):
+        return _dist((a[0], a[1]), (b[0], b[1])) / 1000.0
+    for sid, lon, lat in sites:
+        dists = sorted((round(km((lon, lat), (mlon, mlat)), 9), code) for code, mlon, mlat in metros)
+        best = dists[0]
+        assert got[sid][0] in {c for d, c in dists if abs(d - best[0]) < 1e-9}, sid
+        assert abs(got[sid][1] - best[0]) < 1e-6, sid
+    assert got["S902"][0] == "M903"
