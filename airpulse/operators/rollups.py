@@ -58,14 +58,21 @@ def daily_from_hours(hours: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
                  F.count_if(F.col("max_observed_aqi") > t).alias("hours_max_above_aqi_threshold")))
 
 
-def metro_bad_air_hours(facts: DataFrame, metro_dim: DataFrame,
+def metro_bad_air_hours(facts: DataFrame, metro_dim: DataFrame | None,
                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Flat answer to the flagship question: per metro and day, hours above threshold.
 
     Only metro codes present in the metro dimension appear (a semi join, so the
-    dimension is only probed, never widened)."""
+    dimension is only probed, never widened). When the facts and the metro dimension
+    come from the same site dimension, pass ``metro_dim=None``: every non-NULL code of the
+    facts then has a metro record, so a NULL filter does the same without computing the
+    site dimension a second time."""
     daily = daily_from_hours(metro_hours(facts), threshold)
-    return daily.join(metro_dim.select("msa_code"), "msa_code", "left_semi").select(
+    if metro_dim is None:
+        kept = daily.where(F.col("msa_code").isNotNull())
+    else:
+        kept = daily.join(metro_dim.select("msa_code"), "msa_code", "left_semi")
+    return kept.select(
         "msa_code", "observed_date", "mean_observed_aqi", "max_observed_aqi",
         "number_of_sites", "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold")
 

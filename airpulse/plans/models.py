@@ -78,7 +78,8 @@ class Models:
 
     @cached_property
     def metro_bad_air_hours(self) -> DataFrame:
-        return rollups.metro_bad_air_hours(self.site_hours, self.metro_dimension, self.threshold)
+        # Facts and metro dimension share this chain's site dimension.
+        return rollups.metro_bad_air_hours(self.site_hours, None, self.threshold)
 
     @cached_property
     def metro_days(self) -> DataFrame:
