@@ -71,3 +71,36 @@ def test_history_merge_equals_full_build(spark):
     # Versions of a site do not overlap and only the last is current.
     bad = full.groupBy("site_id").agg(F.count_if("is_current").alias("c")).where("c != 1").count()
     assert bad == 0
+
+
+def test_full_build_replaces_stale_months(spark, scratch):
+    import glob
+
+    from airpulse.plans import core
+    out = f"{scratch}/clean"
+    core.build_clean_readings(spark, data_dir("sf0.001"), out_path=out)
+    # A made-up stale month left by an earlier build must not survive a full rebuild.
+    stale = spark.read.parquet(out).limit(3).withColumn("observed_month", F.lit("2019-01-01").cast("date"))
+    stale.write.mode("append").partitionBy("observed_month").parquet(out)
+    assert glob.glob(f"{out}/observed_month=2019-01-01")
+    got = core.build_clean_readings(spark, data_dir("sf0.001"), out_path=out)
+    assert not glob.glob(f"{out}/observed_month=2019-01-01")
+    _same(got, Models(spark, data_dir("sf0.001")).clean_readings)
+
+
+def test_site_snapshot_refresh_adds_landed_days(spark, scratch):
+    from airpulse.sinks.tables import write_monthly
+    from airpulse.sources import feeds
+    base = data_dir("sf0.01")
+    raw = tables.site_snapshots(spark, base)
+    landed = feeds.site_rows(tables.landing_files(spark, base)).select(*schemas.SITE_SNAPSHOTS_COLUMNS)
+    source = raw.unionByName(landed)
+    target = f"{scratch}/sites"
+    write_monthly(Models(spark, readings=None, site_snapshots=raw).clean_site_snapshots, target,
+                  "observed_date", incremental.SITES_CLUSTER)
+    out = incremental.refresh_clean_site_snapshots(spark, target, source)
+    want = Models(spark, site_snapshots=source).clean_site_snapshots
+    cols = schemas.CLEAN_SITES_COLUMNS
+    assert spark_rows(out, cols) == spark_rows(want, cols)
+    again = incremental.refresh_clean_site_snapshots(spark, target, source)
+    assert spark_rows(again, cols) == spark_rows(want, cols)
