@@ -27,10 +27,13 @@ def test_model_chain_runs_without_python(spark, name):
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(Models(spark, data_dir("sf0.001")).metro_bad_air_hours)
-    schemas_read = [ln[ln.index("ReadSchema"):] for ln in plan.splitlines() if "ReadSchema" in ln]
-    readings_read = [r for r in schemas_read if "value:double" in r and "observed_at" in r]
-    assert readings_read and all("gmt_offset" not in r for r in readings_read)
-    assert "PushedFilters: [IsNotNull(site_id)" in plan
+    scans = [ln[ln.index("FileScan"):] for ln in plan.splitlines() if "FileScan parquet" in ln]
+    readings_scan = [sc for sc in scans if "value#" in sc and "observed_at#" in sc]
+    assert readings_scan
+    for sc in readings_scan:
+        columns = sc[sc.index("[") + 1:sc.index("]")]
+        assert "gmt_offset" not in columns
+        assert "DataFilters: [" in sc and "isnan(value" in sc
 
 
 def test_increment_mark_reaches_the_scan(spark, scratch):
