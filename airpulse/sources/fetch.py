@@ -47,7 +47,12 @@ def _fetch_one(url: str, timeout: float, retries: int):
             last = ("http_error", e.code)
             if e.code < 500:
                 break
-        except (urllib.error.URLError, OSError, ValueError):
+        except urllib.error.URLError as e:
+            # A missing file behind a file:// URL is as final as a 404.
+            if isinstance(e.reason, FileNotFoundError):
+                return "not_found", None, None
+            last = ("error", None)
+        except (OSError, ValueError):
             last = ("error", None)
         time.sleep(min(2 ** attempt, 10) * 0.1)
     return last[0], last[1], None
@@ -67,7 +72,11 @@ def body_status(body: bytes) -> str:
 
 def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float = 60.0,
                 retries: int = 3) -> DataFrame:
-    """Fetch every (path, url) of ``manifest``; one row per file."""
+    """Fetch every (path, url) of ``manifest``; one row per file.
+
+    The manifest is spread over ``tasks`` partitions (by default the cluster's parallelism),
+    so downloads run side by side on the executors instead of in the one task that built
+    the manifest."""
     def run(batches):
         for pdf in batches:
             rows = []
@@ -82,8 +91,7 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
             yield pd.DataFrame(rows, columns=["path", "url", "fetch_status", "http_status",
                                               "modified_at", "length", "content"])
     src = manifest.select("path", "url")
-    if tasks:
-        src = src.repartition(tasks)
+    src = src.repartition(tasks or manifest.sparkSession.sparkContext.defaultParallelism, "path")
     return src.mapInPandas(run, FETCH_SCHEMA)
 
 
