@@ -96,9 +96,13 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
 
 
 def as_landing_rows(fetched: DataFrame, first_file_id: int) -> DataFrame:
-    """Successful fetches as landing-table rows with new file ids from ``first_file_id``."""
+    """Successful fetches as landing-table rows with new file ids from ``first_file_id``.
+
+    Ids are numbered over the small (path, fetch time) projection only and joined back,
+    so the file bodies stay spread over the tasks that fetched them."""
     from pyspark.sql import Window
     ok = fetched.where(F.col("fetch_status") == "ok")
     w = Window.orderBy("path", "modified_at")
-    return ok.select((F.row_number().over(w) + F.lit(first_file_id - 1)).cast("long").alias("file_id"),
-                     "path", "modified_at", "length", "content")
+    ids = ok.select("path", "modified_at").distinct().select(
+        "path", "modified_at", (F.row_number().over(w) + F.lit(first_file_id - 1)).cast("long").alias("file_id"))
+    return ok.join(ids, ["path", "modified_at"]).select("file_id", "path", "modified_at", "length", "content")
