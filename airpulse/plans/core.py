@@ -138,3 +138,23 @@ def quality_report(spark: SparkSession, base_dir: str, out_path: str | None = No
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("table_name", "check", "column_name",
                                            F.col("failures").cast("long").alias("failures"))
+
+
+def written_models(spark: SparkSession, base_dir: str) -> Models:
+    """The model chain over the tables the build jobs above have written for ``base_dir``
+    (those not written yet are computed from the raw tables), so reports reuse the
+    published dimensions and facts instead of recomputing them."""
+    from airpulse.sinks import files
+    layout = {
+        "clean_readings": schemas.CLEAN_READINGS_COLUMNS,
+        "clean_site_snapshots": schemas.CLEAN_SITES_COLUMNS,
+        "site_dimension": schemas.SITE_DIMENSION_COLUMNS,
+        "metro_dimension": schemas.METRO_DIMENSION_COLUMNS,
+        "site_hours": schemas.SITE_HOURS_COLUMNS,
+    }
+    prebuilt = {}
+    for name, cols in layout.items():
+        path = output_dir(spark, None, name, base_dir)
+        if files.has_data(spark, path):
+            prebuilt[name] = spark.read.parquet(path).select(*cols)
+    return Models(spark, base_dir, prebuilt=prebuilt)

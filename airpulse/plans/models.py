@@ -24,8 +24,12 @@ class Models:
     def __init__(self, spark: SparkSession, base_dir: str | None = None, *,
                  readings: DataFrame | None = None, site_snapshots: DataFrame | None = None,
                  site_msa_seed: DataFrame | None = None,
-                 threshold: float = rollups.DEFAULT_THRESHOLD):
+                 threshold: float = rollups.DEFAULT_THRESHOLD,
+                 prebuilt: dict[str, DataFrame] | None = None):
+        """``prebuilt`` maps model names (e.g. ``"site_dimension"``) to tables already
+        written, which are used instead of being recomputed from the raw tables."""
         self.spark = spark
+        self._prebuilt = dict(prebuilt or {})
         self.base_dir = base_dir
         self._readings = readings
         self._site_snapshots = site_snapshots
@@ -50,26 +54,38 @@ class Models:
     # models
     @cached_property
     def clean_readings(self) -> DataFrame:
+        if "clean_readings" in self._prebuilt:
+            return self._prebuilt["clean_readings"]
         return cleaning.clean_readings(self.readings)
 
     @cached_property
     def clean_site_snapshots(self) -> DataFrame:
+        if "clean_site_snapshots" in self._prebuilt:
+            return self._prebuilt["clean_site_snapshots"]
         return cleaning.clean_site_snapshots(self.site_snapshots)
 
     @cached_property
     def site_mapping(self) -> DataFrame:
+        if "site_mapping" in self._prebuilt:
+            return self._prebuilt["site_mapping"]
         return cleaning.site_mapping(self.site_msa_seed)
 
     @cached_property
     def site_dimension(self) -> DataFrame:
+        if "site_dimension" in self._prebuilt:
+            return self._prebuilt["site_dimension"]
         return dimensions.site_dimension(self.clean_site_snapshots, self.site_mapping)
 
     @cached_property
     def metro_dimension(self) -> DataFrame:
+        if "metro_dimension" in self._prebuilt:
+            return self._prebuilt["metro_dimension"]
         return dimensions.metro_dimension(self.site_dimension)
 
     @cached_property
     def site_hours(self) -> DataFrame:
+        if "site_hours" in self._prebuilt:
+            return self._prebuilt["site_hours"]
         return rollups.site_hours(self.clean_readings, self.site_dimension)
 
     @cached_property

@@ -24,3 +24,16 @@ CASES = [
 def test_against_reference(spark, scale, name, reads, job):
     base = data_dir(scale)
     assert_same(job(spark, base), duck(base, compose(name, reads)))
+
+
+def test_reports_over_written_tables(spark, scratch):
+    from airpulse.plans.core import build_site_dimension, build_metro_dimension, written_models
+    base = data_dir("sf0.01")
+    build_site_dimension(spark, base)
+    build_metro_dimension(spark, base)
+    m = written_models(spark, base)
+    assert "site_dimension" in m._prebuilt and "metro_dimension" in m._prebuilt
+    cols = ["msa_code", "observed_date", "mean_observed_aqi", "max_observed_aqi", "number_of_sites",
+            "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold"]
+    from tests.compare import spark_rows
+    assert spark_rows(m.metro_bad_air_hours, cols) == spark_rows(Models(spark, base).metro_bad_air_hours, cols)
