@@ -94,8 +94,11 @@ class Models:
 
     @cached_property
     def metro_bad_air_hours(self) -> DataFrame:
-        # Facts and metro dimension share this chain's site dimension.
-        return rollups.metro_bad_air_hours(self.site_hours, None, self.threshold)
+        # When facts and metro dimension share this chain's site dimension, every non-NULL
+        # code has a metro record; tables written by separate runs are checked explicitly.
+        shared = not ({"site_dimension", "metro_dimension", "site_hours"} & set(self._prebuilt))
+        metro = None if shared else self.metro_dimension
+        return rollups.metro_bad_air_hours(self.site_hours, metro, self.threshold)
 
     @cached_property
     def metro_days(self) -> DataFrame:
