@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airpulse.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from airpulse.operators.graph import connected_components
 
 # Finest grid cell of the nearest-metro search, as a side on the unit sphere (about 64 km).
 NEAREST_BASE_CELL = 0.01
@@ -99,29 +100,6 @@ def _ecef_cell(lon, lat, side_m: float, radius_m: float):
     return [F.floor(c / F.lit(side_m)).cast("long") for c in (x, y, z)]
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    Min-label propagation over an undirected edge list; each round is one join and one
-    aggregation, and the labels are checkpointed to the shared folder every round so
-    the lineage stays short and lost executors recompute only the last round.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label")
-        new = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def colocated_site_groups(site_dim: DataFrame, max_m: float = 100.0,
                           radius_m: float = EARTH_RADIUS_KM * 1000.0) -> DataFrame:
     """Sites within ``max_m`` metres of each other, linked transitively.
@@ -157,8 +135,7 @@ def colocated_site_groups(site_dim: DataFrame, max_m: float = 100.0,
     near = cand.where(great_circle_km(F.col("alon"), F.col("alat"), F.col("blon"), F.col("blat"),
                                       radius=radius_m) <= F.lit(max_m)).select("a", "b")
     edges = star.unionByName(near)
-    linked = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
-    labels = connected_components(linked, edges)
+    labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("site_id"),
                                               F.col("label").alias("group_id"), "group_size")
