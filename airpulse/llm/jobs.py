@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airpulse.llm.exact_dedup import exact_duplicates
 from airpulse.llm.mixing import mix_sources
+from airpulse.llm.near_dedup import near_duplicates
 from airpulse.llm.packing import pack_documents
 
 
@@ -26,3 +27,8 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are near copies of one another, and which of each group stays."""
+    return near_duplicates(_table(spark, base_dir, "documents"))
