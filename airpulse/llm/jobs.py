@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airpulse.llm.exact_dedup import exact_duplicates
 from airpulse.llm.mixing import mix_sources
 from airpulse.llm.near_dedup import near_duplicates
 from airpulse.llm.packing import pack_documents
+from airpulse.llm.private_data import KINDS, PATTERNS, joined_spans, private_spans
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,12 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies of one another, and which of each group stays."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def private_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data or secrets, with a digest of the fixed patterns' spans."""
+    found = private_spans(_table(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == KINDS.index(kind))).cast("long")
+    fixed = F.filter("spans", lambda x: x["kind"] < len(PATTERNS))
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+                        F.sha2(joined_spans(fixed), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
