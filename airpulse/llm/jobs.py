@@ -10,6 +10,7 @@ from airpulse.llm.mixing import mix_sources
 from airpulse.llm.near_dedup import near_duplicates
 from airpulse.llm.packing import pack_documents
 from airpulse.llm.private_data import KINDS, PATTERNS, joined_spans, private_spans
+from airpulse.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,3 +44,10 @@ def private_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     fixed = F.filter("spans", lambda x: x["kind"] < len(PATTERNS))
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
                         F.sha2(joined_spans(fixed), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out to judge the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
