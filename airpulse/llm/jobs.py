@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airpulse.llm.byte_repeats import remove_repeated_bytes
 from airpulse.llm.exact_dedup import exact_duplicates
 from airpulse.llm.mixing import mix_sources
 from airpulse.llm.near_dedup import near_duplicates
 from airpulse.llm.packing import pack_documents
 from airpulse.llm.private_data import KINDS, PATTERNS, joined_spans, private_spans
 from airpulse.llm.toxicity import score_toxicity
+from airpulse.llm.vectors import similar_vectors
+from airpulse.llm.word_repeats import remove_repeated_words
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -50,4 +53,20 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the labels is held out to judge the scores by."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scores = score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"), ~held_out)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is left without the 100-byte strings that occur earlier."""
+    return remove_repeated_bytes(_table(spark, base_dir, "documents"), with_kept=False)
+
+
+def repeated_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is left without the 13-word sequences of earlier documents."""
+    return remove_repeated_words(_table(spark, base_dir, "documents"), with_kept=False)
+
+
+def similar_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many near neighbours each embedding has, and which of each group stays."""
+    return similar_vectors(_table(spark, base_dir, "embeddings"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from airpulse.llm.wordhash import LOWER, SYMBOLS, Stretches, chunks, words
 from airpulse.sinks.staged import stage
@@ -154,16 +155,16 @@ class Scorer:
         return np.frombuffer(b"".join(more), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in more])])
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the last column, the texts, by their scores."""
         for batch in batches:
             logit = np.full(batch.num_rows, self.bias)
-            for at, data, starts in chunks(batch["text"]):
+            for at, data, starts in chunks(batch.columns[-1]):
                 data, n = LOWER[data], len(starts) - 1
                 pairs = [self.held(data, starts), self.held(*self.plain(data, starts))]
                 text, trait = np.unique(np.concatenate([np.stack(x) for x in pairs], 1), axis=1)
                 logit[at:at + n] += np.bincount(text, self.weights[trait], n)
             score = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in batch.schema.names if c != "text"), pa.array(score)],
-                                             [*(c for c in batch.schema.names if c != "text"), "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(score)], [*batch.schema.names[:-1], "toxicity"])
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, list[str]]:
@@ -172,26 +173,27 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, flo
     A trait must be several times as frequent in toxic texts as in others. The weights are then
     fitted together, with a penalty on large ones.
     """
-    found = [(text + at, trait) for at, data, starts in chunks(texts) for text, trait in [_traits(LOWER[data], starts)]]
-    text, trait = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, np.uint64))
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_clean:
         return np.zeros(0, np.uint64), np.zeros(0), 5.0 if n_toxic else -5.0, []
-    order = np.lexsort([text, trait])
-    text, trait = text[order], trait[order]
-    once = np.r_[True, (trait[1:] != trait[:-1]) | (text[1:] != text[:-1])]
-    text, trait = text[once], trait[once]
-    kind, which = np.unique(trait, return_inverse=True)
-    in_toxic, in_clean = np.bincount(which, toxic[text]), np.bincount(which, ~toxic[text])
-    kept = (in_toxic >= max(3, 0.002 * n_toxic)) & (in_toxic / n_toxic > 6 * (in_clean + 0.5) / n_clean)
+    least = max(3, 0.002 * n_toxic)
+    kind, times = np.unique(np.concatenate([_traits(LOWER[data], starts)[1] for _, data, starts in chunks(
+        texts.filter(pa.array(toxic)))]), return_counts=True)
+    kind = kind[times >= least]
+    lookup = Scorer(kind, np.zeros(len(kind)), 0.0, None)
+    held = [(text + at, which) for at, data, starts in chunks(texts) for text, which in [lookup.held(LOWER[data], starts)]]
+    text, which = (np.concatenate(x) for x in zip(*held))
+    in_toxic = np.bincount(which, toxic[text], len(kind))
+    in_clean = np.bincount(which, ~toxic[text], len(kind))
+    kept = (in_toxic >= least) & (in_toxic / n_toxic > 6 * (in_clean + 0.5) / n_clean)
     number = np.cumsum(kept) - 1
     text, which = text[kept[which]], number[which[kept[which]]]
     weights, bias, target = np.zeros(int(kept.sum())), -1.0, toxic.astype(float)
     step = 4.0 / max(1.0, np.bincount(text).max(initial=1))
-    for _ in range(400):
+    for _ in range(1000):
         guess = 1 / (1 + np.exp(-np.clip(bias + np.bincount(text, weights[which], len(target)), -30, 30)))
         miss = (target - guess) * np.where(toxic, 0.5 / n_toxic, 0.5 / n_clean)
-        weights += step * (50 * np.bincount(which, miss[text], len(weights)) - 0.002 * weights)
+        weights += step * (50 * np.bincount(which, miss[text], len(weights)) - 0.0005 * weights)
         bias += step * 5 * miss.sum()
     strong = set(kind[kept][weights > 0].tolist())
     plain = {w for x in texts.filter(pa.array(toxic)).to_pylist() for w in re.findall(r"[^\W\d_]+", (x or "").lower())}
@@ -202,20 +204,22 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, flo
     return kind[kept], weights, bias, [w for w, h in zip(listed, hashes) if h in strong]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
+                   keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score every text for toxicity.
 
     ``labels`` (doc_id, toxic 0/1) marks some documents; the model learns only from labelled rows
-    for which ``learn_from`` holds, a sample of at most SAMPLE_TOXIC and SAMPLE_CLEAN of them. It
+    for which ``learn_from`` holds (default: all), a sample of at most SAMPLE_TOXIC and SAMPLE_CLEAN of them. It
     weighs words and beginnings of words. Words in disguise (``1d10t``, ``i d i o t``,
     ``idiooot``) are read as the plain words they most likely stand for, under a character model
     counted over all texts and over the toxic words learned.
 
-    Returns one row per row of ``docs``: ``doc_id`` and ``score`` from 0 to 1. Null and empty
+    Returns one row per row of ``docs``: the columns in ``keep`` and ``toxicity`` from 0 to 1. Null and empty
     texts get the score of a text without any trait. Without labels of both kinds every text
     gets one score, near 0 or, if all are toxic, near 1.
     """
-    marked = labels.where(F.col("toxic").isin(0, 1) & learn_from).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    chosen = F.lit(True) if learn_from is None else learn_from
+    marked = labels.where(F.col("toxic").isin(0, 1) & chosen).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     picked = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for kind, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
     sample = docs.select("doc_id", "text").join(stage(picked[0].unionByName(picked[1]), "labelled-sample"), "doc_id")
@@ -230,8 +234,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Da
     known = np.bincount(_trigrams(" ".join(toxic_words)), minlength=LETTERS ** 3)
     counts = counts / max(1.0, counts.sum()) + known / max(1, known.sum())
     model = docs.sparkSession.sparkContext.broadcast((traits, weights, bias, counts * 1e6))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(partial(_scores, model=model), f"doc_id {kind}, score double")
+    schema = StructType([*(docs.schema[c] for c in keep), StructField("toxicity", DoubleType())])
+    return docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias("_scored_text")).mapInArrow(
+        partial(_scores, model=model), schema)
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
