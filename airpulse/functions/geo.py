@@ -97,7 +97,3 @@ def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2.0 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def km_per_degree_lat(radius: float = EARTH_RADIUS_KM) -> float:
-    return math.pi * radius / 180.0

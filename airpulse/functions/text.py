@@ -19,7 +19,7 @@ def safe_double(text: Column) -> Column:
 
 def strip_unicode_space(text: Column) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(text, r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def null_missing_token(text: Column) -> Column:

@@ -46,26 +46,22 @@ def build_history(clean_sites: DataFrame) -> DataFrame:
     return _versions(daily_site_states(clean_sites))
 
 
-def merge_history(history: DataFrame, new_clean_sites: DataFrame) -> DataFrame:
-    """Merge snapshot days newer than each site's history into it.
+def merge_history(history: DataFrame, clean_sites: DataFrame) -> DataFrame:
+    """Bring the history up to date with ``clean_sites``, which hold every snapshot day so far.
 
-    Closed versions stay as they are. Each touched site's open version re-enters as a
-    dated state and is re-versioned together with the new days: an unchanged first new
-    day extends it, a change closes it and opens a new version.
+    Days may have arrived in any order. A site is versioned anew if one of its days is not
+    covered by a version with that day's values; all other sites keep their versions.
     """
-    last = history.groupBy("site_id").agg(F.max("valid_from").alias("_last_from"))
-    states = daily_site_states(new_clean_sites)
-    # Only days after the site's open version started are new to the history.
-    fresh = states.join(last, "site_id", "left").where(
-        F.col("_last_from").isNull() | (F.col("observed_date") > F.col("_last_from"))).drop("_last_from")
-    touched = fresh.select("site_id").distinct()
-    open_versions = history.where("is_current").join(touched, "site_id", "left_semi").select(
-        "site_id", F.col("valid_from").alias("observed_date"), *TRACKED)
-    redone = _versions(open_versions.unionByName(fresh))
-    # The open version's first date is already in the history; replace it with the redone one.
-    kept = history.join(touched, "site_id", "left_anti").unionByName(
-        history.where(~F.col("is_current")).join(touched, "site_id", "left_semi"))
-    return kept.select(*HISTORY_COLUMNS).unionByName(redone.select(*HISTORY_COLUMNS))
+    states = daily_site_states(clean_sites)
+    h = history.select(*[F.col(c).alias(f"_h_{c}") for c in ["site_id", "valid_from", "valid_to", *TRACKED]])
+    covered = ((F.col("site_id") == F.col("_h_site_id")) & (F.col("observed_date") >= F.col("_h_valid_from"))
+               & (F.col("_h_valid_to").isNull() | (F.col("observed_date") < F.col("_h_valid_to"))))
+    for c in TRACKED:
+        covered = covered & F.col(c).eqNullSafe(F.col(f"_h_{c}"))
+    touched = states.join(h, covered, "left_anti").select("site_id").distinct()
+    redone = _versions(states.join(touched, "site_id", "left_semi"))
+    return history.join(touched, "site_id", "left_anti").select(*HISTORY_COLUMNS).unionByName(
+        redone.select(*HISTORY_COLUMNS))
 
 
 def attach_site_as_of(clean: DataFrame, history: DataFrame) -> DataFrame:

@@ -89,8 +89,9 @@ def msa_site_counts_daily(facts: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("site_id").alias("distinct_sites"),
                      F.count(F.lit(1)).alias("site_hours")))
     peak = per_hour.groupBy("msa_code", "observed_date").agg(F.max("n").alias("peak_hourly_sites"))
-    return distinct.join(peak, ["msa_code", "observed_date"]).select(
-        "msa_code", "observed_date", "distinct_sites", "site_hours", "peak_hourly_sites")
+    same = distinct["msa_code"].eqNullSafe(peak["msa_code"]) & (distinct["observed_date"] == peak["observed_date"])
+    return distinct.join(peak, same).select(
+        distinct["msa_code"], distinct["observed_date"], "distinct_sites", "site_hours", "peak_hourly_sites")
 
 
 def approx_msa_month_aqi_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:

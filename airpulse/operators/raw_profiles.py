@@ -79,8 +79,10 @@ def raw_fault_profile(raw: DataFrame, raw_sites: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("failures"))
                 .select(F.lit("duplicated_reading_keys").alias("fault"), "failures"))
     known = raw_sites.select("site_id").where(F.col("site_id").isNotNull()).distinct()
-    unknown = (raw.where(F.col("site_id").isNotNull()).join(known, "site_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("failures"))
+    # Counted per site before the join, so that a site with very many readings is one row there.
+    per_site = raw.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(F.count(F.lit(1)).alias("n"))
+    unknown = (per_site.join(known, "site_id", "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
                .select(F.lit("readings_unknown_site").alias("fault"), "failures"))
     dup_sites = (raw_sites.groupBy(*SITE_KEY).count().where(F.col("count") >= 2)
                  .agg(F.count(F.lit(1)).alias("failures"))

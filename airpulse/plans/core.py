@@ -67,12 +67,6 @@ def load_site_mapping(spark: SparkSession, base_dir: str, view_name: str = "site
     return spark.table(view_name)
 
 
-def mapping_checks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The mapping's declared checks: site_id unique, all three columns not NULL."""
-    return quality.run_checks({"site_mapping": Models(spark, base_dir).site_mapping},
-                              quality.DECLARED_CHECKS)
-
-
 def build_site_dimension(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """The current record of each site, rewritten whole and clustered by site_id."""
     path = output_dir(spark, out_path, "site_dimension", base_dir)
@@ -100,7 +94,7 @@ def build_metro_days(spark: SparkSession, base_dir: str, out_path: str | None =
     """The metro-day mart in month partitions of observed_date, clustered by metro name."""
     path = output_dir(spark, out_path, "metro_days", base_dir)
     write_monthly(Models(spark, base_dir, threshold=threshold).metro_days, path,
-                  "observed_date", ["msa_name"], replace_all=True)
+                  "observed_date", ["msa_name", "observed_date"], replace_all=True)
     return read_monthly(spark, path, schemas.METRO_DAYS_COLUMNS)
 
 

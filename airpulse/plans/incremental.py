@@ -8,6 +8,8 @@ months (see ``airpulse.sinks.tables.merge_months``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from airpulse.operators.rollups import daily_from_hours
 from airpulse.plans.ingest import job_dir
 from airpulse.plans.models import Models
 from airpulse.sinks import files
-from airpulse.sinks.tables import MONTH_COLUMN, merge_months, read_monthly, write_monthly
+from airpulse.sinks.staged import stage
+from airpulse.sinks.tables import MONTH_COLUMN, finish_merges, merge_months, read_monthly, write_monthly
 from airpulse.sources import tables
 
 READINGS_CLUSTER = ["site_id", "parameter_name", "observed_date"]
@@ -26,10 +29,15 @@ SITES_CLUSTER = ["site_id", "parameter_name", "observed_date"]
 
 
 def high_water_mark(spark: SparkSession, target_path: str, column: str):
-    """Greatest ``column`` in the target, or None when it is missing or empty."""
-    if not files.has_data(spark, target_path):
+    """Greatest ``column`` in the target, or None when it is missing or empty.
+
+    The months are those of ``column``, so only the newest is read."""
+    finish_merges(spark, target_path)
+    months = [d for d in files.list_dirs(spark, target_path) if re.fullmatch(r"\w+=\d{4}-\d\d-\d\d", d)]
+    if not months:
         return None
-    return spark.read.parquet(target_path).agg(F.max(column)).first()[0]
+    part, newest = max(months).split("=")
+    return spark.read.parquet(target_path).where(F.col(part) == F.lit(newest).cast("date")).agg(F.max(column)).first()[0]
 
 
 def refresh_clean_readings(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
@@ -163,14 +171,16 @@ def export_metro_days_csv(spark: SparkSession, base_dir: str, out_dir: str | Non
     folder whole), and return the exported rows."""
     m = Models(spark, base_dir)
     days = metro_days_flat(daily_from_hours(m.metro_hours, m.threshold), m.metro_dimension)
-    rows = days.select(*EXPORT_COLUMNS[:8], F.col("msa_centroid.longitude").alias("centroid_longitude"),
-                       F.col("msa_centroid.latitude").alias("centroid_latitude"))
+    # Staged once: means summed anew in another order could differ in the last digit.
+    rows = stage(days.select(*EXPORT_COLUMNS[:8], F.col("msa_centroid.longitude").alias("centroid_longitude"),
+                             F.col("msa_centroid.latitude").alias("centroid_latitude")), "metro-days-export")
     out = out_dir or job_dir(spark, base_dir, "metro_days_csv")
     (rows.withColumn("month", F.date_format(F.trunc("observed_date", "month"), "yyyy-MM"))
      .repartition("month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", False).option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8")
      .partitionBy("month").csv(out))
     return rows

@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# For file streams: files may land with any modification time, so none is too old to read.
+ANY_AGE = "36500d"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpulse.sinks import files
+from airpulse.sinks.staged import stage
 
 MONTH_COLUMN = "observed_month"
 DAY_COLUMN = "observed_day"
@@ -60,11 +61,30 @@ def read_monthly(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when there is none yet."""
-    if files.has_data(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def in_partitions(rows: DataFrame, part: str, values: list) -> DataFrame:
+    """The rows of the listed partitions; the literal list lets the scan skip all others."""
+    wanted = F.col(part).isin([v for v in values if v is not None])
+    return rows.where(wanted | F.col(part).isNull() if None in values else wanted)
+
+
+def _swap_in(spark: SparkSession, staging: str, path: str, part: str) -> None:
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(path))
+
+
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Swap in what an earlier merge had staged completely when its run stopped.
+
+    A merge replaces its partitions one after the other. Until all are in place the staged
+    copy stands, so repeating the swap completes the merge.
+    """
+    root = f"{path.rstrip('/')}_staging"
+    for run in files.list_dirs(spark, root):
+        staging = f"{root}/{run}"
+        if files.exists(spark, f"{staging}/_SUCCESS") and not files.exists(spark, f"{staging}/_APPLIED"):
+            part = next(d.split("=")[0] for d in files.list_dirs(spark, staging) if "=" in d)
+            _swap_in(spark, staging, path, part)
+            files.write_text(spark, f"{staging}/_APPLIED", run)
 
 
 def merge_months(spark: SparkSession, path: str, increment: DataFrame, key: list[str],
@@ -73,28 +93,29 @@ def merge_months(spark: SparkSession, path: str, increment: DataFrame, key: list
     """Merge ``increment`` into the partitioned table at ``path`` by ``key``.
 
     Only partitions (months, or days with ``grain="day"``) that the increment touches are
-    rewritten; their existing rows whose key is not replaced are kept. The merged
+    read and rewritten; their existing rows whose key is not replaced are kept. The merged
     partitions are staged first (the target cannot be overwritten while it is being
-    read), then swapped in with a dynamic partition overwrite. A rerun with the same
-    increment gives the same table. ``replace_keys`` (key columns plus ``date_col``)
-    names keys to replace besides the increment's own.
+    read), then swapped in with a dynamic partition overwrite; ``finish_merges`` completes a
+    swap that was cut short. A rerun with the same increment gives the same table, and an
+    empty increment changes nothing. ``replace_keys`` (key columns plus ``date_col``) names
+    keys to replace besides the increment's own.
     """
     part, _ = _grain(grain)
-    inc = with_month(increment.select(*columns), date_col, grain)
-    drop = inc if replace_keys is None else with_month(replace_keys, date_col, grain).select(
-        *key, part).unionByName(inc.select(*key, part))
-    staging = f"{path.rstrip('/')}_staging/{files.new_run_id()}"
+    finish_merges(spark, path)
+    inc = stage(with_month(increment.select(*columns), date_col, grain), "increment")
+    drop = inc if replace_keys is None else stage(with_month(replace_keys, date_col, grain).select(
+        *key, part).unionByName(inc.select(*key, part)), "replaced-keys")
+    touched = [r[0] for r in drop.select(part).distinct().collect()]
+    if not touched:
+        return
+    merged = inc
     if files.has_data(spark, path):
-        parts = inc.select(part).distinct()
-        current = spark.read.parquet(path)
-        touched = current.join(parts, part, "left_semi")
-        kept = anti_by_key(touched, drop, key)
+        kept = anti_by_key(in_partitions(spark.read.parquet(path), part, touched), drop, key)
         merged = kept.select(*columns, part).unionByName(inc)
-    else:
-        merged = inc
-    write_monthly(merged.drop(part), staging, date_col, cluster_by, grain=grain)
-    staged = spark.read.parquet(staging)
-    write_monthly(staged.drop(part), path, date_col, cluster_by, grain=grain)
+    staging = f"{path.rstrip('/')}_staging/{files.new_run_id()}"
+    write_monthly(merged.drop(part), staging, date_col, cluster_by, grain=grain, replace_all=True)
+    if any("=" in d for d in files.list_dirs(spark, staging)):
+        _swap_in(spark, staging, path, part)
     files.delete_own(spark, staging)
 
 

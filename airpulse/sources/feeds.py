@@ -22,8 +22,8 @@ from airpulse.functions.text import MISSING_TOKENS
 HOURLY_PATH = r"HourlyData_(\d{10})\.dat$"
 SITE_PATH = r"(\d{8})/monitoring_site_locations\.dat$"
 
-# Split at pipes that are outside double quotes.
-FIELD_SPLIT = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the pipe before it: quoted from end to end, where pipes are text, or up to the next pipe.
+FIELD = r'\|("(?:[^"]|"")*+"(?=\||$)|[^|]*)'
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 DATE = r"^(\d{2})/(\d{2})/(\d{2}|\d{4})$"
 TIME = r"^(\d{2}):(\d{2})$"
@@ -45,10 +45,12 @@ def site_files(landing: DataFrame) -> DataFrame:
 
 def body_text(content: Column, drop_invalid_bytes: bool) -> Column:
     """The body as text; bytes that are not UTF-8 are removed when asked, else replaced."""
-    text = F.make_valid_utf8(content.cast("string"))
-    if drop_invalid_bytes:
-        text = F.regexp_replace(text, "�", "")
-    return text
+    text = content.cast("string")
+    if not drop_invalid_bytes:
+        return F.make_valid_utf8(text)
+    # A replacement character that the file itself holds is kept aside while bad bytes go.
+    aside = F.replace(text, F.lit("\ufffd"), F.lit("\ufdd0"))
+    return F.translate(F.make_valid_utf8(aside), "\ufdd0\ufffd", "\ufffd")
 
 
 def file_lines(files: DataFrame, drop_invalid_bytes: bool, keep: list[str]) -> DataFrame:
@@ -68,9 +70,13 @@ def file_lines(files: DataFrame, drop_invalid_bytes: bool, keep: list[str]) -> D
     return lines.where(F.length("line") > 0)
 
 
+def raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(FIELD), F.lit(1))
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a line, unquoted, with missing-value tokens as NULL."""
-    raw = F.split(line, FIELD_SPLIT, -1)
+    raw = raw_fields(line)
 
     def unquote(f):
         inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
@@ -81,7 +87,7 @@ def split_fields(line: Column) -> Column:
 
 def _field_count_ok(fields: Column, raw_line: Column, n: int) -> Column:
     size = F.size(fields)
-    last_raw = F.element_at(F.split(raw_line, FIELD_SPLIT, -1), -1)
+    last_raw = F.element_at(raw_fields(raw_line), -1)
     return (size == n) | ((size == n + 1) & (last_raw == F.lit("")))
 
 

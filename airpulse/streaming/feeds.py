@@ -17,7 +17,7 @@ from airpulse.sources import feeds
 
 
 def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.LANDING_SCHEMA)
+    reader = spark.readStream.schema(schemas.LANDING_SCHEMA).option("maxFileAge", files.ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name = files.stream_location(spark, path)

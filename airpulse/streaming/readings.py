@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from airpulse import schemas
 from airpulse.operators import cleaning, intervals, rollups
 from airpulse.sinks import files, versioned
-from airpulse.sinks.tables import DAY_COLUMN, merge_months, read_monthly
+from airpulse.sinks.tables import DAY_COLUMN, in_partitions, merge_months, read_monthly
 
 CLUSTER = ["site_id", "parameter_name", "observed_date"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.READINGS_SCHEMA)
+    reader = spark.readStream.schema(schemas.READINGS_SCHEMA).option("maxFileAge", files.ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name = files.stream_location(spark, path)
@@ -89,11 +89,9 @@ def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _rows_at(spark: SparkSession, target: str, keys: DataFrame, on: list[str]) -> DataFrame:
     """Clean rows matching ``keys`` on ``on``, reading only the touched day partitions."""
-    days = keys.select(F.to_date(F.col("observed_date")).alias(DAY_COLUMN)).distinct() \
-        if "observed_date" in keys.columns else None
     clean = spark.read.parquet(target)
-    if days is not None:
-        clean = clean.join(days, DAY_COLUMN, "left_semi")
+    if "observed_date" in keys.columns:
+        clean = in_partitions(clean, DAY_COLUMN, [r[0] for r in keys.select("observed_date").distinct().collect()])
     return clean.join(keys.select(*on).distinct(), on, "left_semi").select(*schemas.CLEAN_READINGS_COLUMNS)
 
 
@@ -155,7 +153,9 @@ def outage_updater(out_dir: str, min_missing: int = 3):
 
     def update(s: SparkSession, changed: DataFrame, target: str) -> None:
         series = changed.where(F.col("site_id").isNotNull()).select("site_id", "parameter_name").distinct()
-        rows = s.read.parquet(target).join(series, ["site_id", "parameter_name"], "left_semi")
+        clean = s.read.parquet(target)
+        rows = clean.join(series, (clean.site_id == series.site_id)
+                          & clean.parameter_name.eqNullSafe(series.parameter_name), "left_semi")
         gaps = intervals.site_outage_intervals(rows).where(F.col("missing_hours") >= min_missing)
         current = versioned.current_path(s, path)
         if current is not None:

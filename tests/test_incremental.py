@@ -104,3 +104,50 @@ def test_site_snapshot_refresh_adds_landed_days(spark, scratch):
     assert spark_rows(out, cols) == spark_rows(want, cols)
     again = incremental.refresh_clean_site_snapshots(spark, target, source)
     assert spark_rows(again, cols) == spark_rows(want, cols)
+
+
+def test_history_accepts_any_late_day(spark):
+    clean = Models(spark, data_dir("sf0.001")).clean_site_snapshots
+    full = spark_rows(history.build_history(clean), history.HISTORY_COLUMNS)
+    for (day,) in clean.select("observed_date").distinct().orderBy("observed_date").limit(4).collect():
+        without = history.build_history(clean.where(F.col("observed_date") != F.lit(day)))
+        assert spark_rows(history.merge_history(without, clean), history.HISTORY_COLUMNS) == full
+
+
+def test_empty_increment_changes_nothing(spark, scratch):
+    raw = tables.readings(spark, data_dir("sf0.001"))
+    target = f"{scratch}/clean"
+    before = incremental.refresh_clean_readings(spark, target, raw).collect()
+    # A made-up hour in which every value is the sentinel for "no value".
+    invalid = raw.where("parameter_name = 'OZONE'").limit(5).withColumns(
+        {"observed_at": F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"), "value": F.lit(-999.0)})
+    after = incremental.refresh_clean_readings(spark, target, raw.unionByName(invalid))
+    assert sorted(map(str, after.collect())) == sorted(map(str, before))
+
+
+def test_merge_cut_short_is_completed(spark, scratch, monkeypatch):
+    from airpulse.sinks import tables as sink
+    raw = tables.readings(spark, data_dir("sf0.001"))
+    target, middle = f"{scratch}/clean", "2024-01-20"
+    incremental.refresh_clean_readings(spark, target, raw.where(F.to_date("observed_at") <= middle))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the swap")
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "_swap_in", stop)
+        try:
+            incremental.refresh_clean_readings(spark, target, raw)
+        except RuntimeError:
+            pass
+    # What was staged is swapped in first; nothing is left to load.
+    assert str(incremental.high_water_mark(spark, target, "observed_at")) == str(raw.agg(F.max("observed_at")).first()[0])
+    _same(incremental.refresh_clean_readings(spark, target, raw), Models(spark, readings=raw).clean_readings)
+
+
+def test_target_scan_lists_its_partitions(spark, scratch):
+    import datetime
+    from airpulse.sinks.tables import in_partitions
+    target = f"{scratch}/clean"
+    incremental.refresh_clean_readings(spark, target, tables.readings(spark, data_dir("sf0.001")))
+    rows = in_partitions(spark.read.parquet(target), "observed_month", [datetime.date(2024, 1, 1)])
+    assert "2024-01-01" in str(rows._jdf.queryExecution().executedPlan()).split("PartitionFilters")[1]
