@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from airpulse.llm.wordhash import LOWER, SYMBOLS, Stretches, chunks, words
 from airpulse.sinks.staged import stage
 
-SAMPLE_TOXIC, SAMPLE_CLEAN = 4_000, 8_000  # labelled documents that the classifier learns from, at most
+SAMPLE_TOXIC, SAMPLE_CLEAN = 2_500, 5_000  # labelled documents that the classifier learns from, at most
 PREFIXES = range(3, 9)                     # bytes of a word's beginning that count as a trait
 LETTERS = 64                               # symbols of the character model: 0 for a word's edge, then classes
 # What a sign may stand for in a disguised word.
