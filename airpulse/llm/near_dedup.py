@@ -72,10 +72,10 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A region is a run of signatures with a common prefix. It is LEAST_DEPTH values deep where
     few documents share them, and one level deeper while it still holds more than CROWD.
     """
-    rows = pa.Table.from_batches(list(batches))
-    if not rows.num_rows:
+    parts = list(batches)
+    if not sum(part.num_rows for part in parts):
         return
-    rows = rows.combine_chunks()
+    rows = pa.Table.from_batches(parts).combine_chunks()
     doc, tree = rows["doc_id"].to_numpy(), rows["tree"].to_numpy()
     prefix = np.frombuffer(b"".join(rows["prefix"].to_pylist()), ">u2").reshape(-1, LEVELS)
     same = np.ones((len(doc), LEVELS), bool)

@@ -112,9 +112,10 @@ def _send_runs(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.Rec
 
 def _decide(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.RecordBatch]:
     """Tell the repeated runs, and those to compare by window, from the rest."""
-    rows = pa.Table.from_batches(list(batches))
-    if not rows.num_rows:
+    parts = list(batches)
+    if not sum(part.num_rows for part in parts):
         return
+    rows = pa.Table.from_batches(parts)
     anchor, text_key, doc, start, n, state = (rows[c].to_numpy() for c in rows.column_names)
     settled = state != ASK
     yield pa.RecordBatch.from_pydict({"doc_id": doc[settled], "start": start[settled], "n": n[settled], "state": state[settled]})
@@ -144,7 +145,7 @@ def _send_windows(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.
                 found.append(np.stack([np.full(len(place), doc[at + i]), place, place + starts[i]]))
             owner, start, place = np.concatenate(found, 1)
             key = hashes.hash(place, place + w.length)
-            yield _rows(key, key, owner, start, np.ones(len(key), np.int64), w)
+            yield _rows(key, np.zeros_like(key), owner, start, np.ones(len(key), np.int64), w)
 
 
 def _by_document(spans: DataFrame, state: str) -> DataFrame:
