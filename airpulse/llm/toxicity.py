@@ -204,6 +204,17 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, flo
     return kind[kept], weights, bias, [w for w, h in zip(listed, hashes) if h in strong]
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the model in one task: a row for each trait, one for each word, and one for the bias."""
+    rows = [row for batch in batches for row in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())]
+    traits, weights, bias, toxic_words = fit(pa.array([text for text, _ in rows], pa.string()),
+                                             np.array([toxic == 1 for _, toxic in rows], bool))
+    yield pa.RecordBatch.from_pydict({
+        "trait": pa.array([*traits.view("i8").tolist(), *[None] * (len(toxic_words) + 1)], pa.int64()),
+        "weight": pa.array([*weights.tolist(), *[None] * len(toxic_words), bias], pa.float64()),
+        "word": pa.array([*[None] * len(traits), *toxic_words, None], pa.string())})
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                    keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score every text for toxicity.
@@ -223,17 +234,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     picked = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for kind, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
     sample = docs.select("doc_id", "text").join(stage(picked[0].unionByName(picked[1]), "labelled-sample"), "doc_id")
-    learned = sample.select("text", "toxic").dropDuplicates(["text"]).toArrow()
-    text = learned["text"].combine_chunks()
-    text = text if isinstance(text, pa.Array) else pa.array(text.to_pylist(), pa.string())
-    traits, weights, bias, toxic_words = fit(text, learned["toxic"].to_numpy() == 1)
+    learned = sample.select("text", "toxic").dropDuplicates(["text"]).coalesce(1).mapInArrow(
+        _learn, "trait long, weight double, word string").toArrow()
+    toxic_words = learned["word"].drop_null().to_pylist()
+    bias = sum(learned.filter(learned["trait"].is_null())["weight"].drop_null().to_pylist()) if len(learned) else -5.0
+    learned = learned.filter(learned["trait"].is_valid())
     counted = docs.select("text").mapInArrow(_count_trigrams, "trigram long, n long").groupBy("trigram").agg(
         F.sum("n").alias("n")).toArrow()
     counts = np.zeros(LETTERS ** 3)
     counts[counted["trigram"].to_numpy()] = counted["n"].to_numpy()
     known = np.bincount(_trigrams(" ".join(toxic_words)), minlength=LETTERS ** 3)
     counts = counts / max(1.0, counts.sum()) + known / max(1, known.sum())
-    model = docs.sparkSession.sparkContext.broadcast((traits, weights, bias, counts * 1e6))
+    model = docs.sparkSession.sparkContext.broadcast(
+        (learned["trait"].to_numpy().view("u8"), learned["weight"].to_numpy(), bias, counts * 1e6))
     schema = StructType([*(docs.schema[c] for c in keep), StructField("toxicity", DoubleType())])
     return docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias("_scored_text")).mapInArrow(
         partial(_scores, model=model), schema)
