@@ -14,9 +14,12 @@ from airpulse.sinks.staged import stage
 
 
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that their group keeps."""
+    """The rows of ``docs`` that their group keeps.
+
+    The list of kept documents grows with the input, so it is joined by sorting at every size.
+    """
     ids = stage(groups.where("kept").select(F.col("doc_id").alias("_kept_id")), "kept-documents")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    return docs.join(ids.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
