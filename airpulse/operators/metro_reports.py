@@ -178,6 +178,29 @@ def ozone_temperature_correlation(clean: DataFrame, site_dim: DataFrame) -> Data
     return out.select("msa_code", "month", "n", "mean_ozone", "mean_temp", corr.alias("corr"))
 
 
+def weather_adjusted_ozone_trend(readings: DataFrame) -> DataFrame:
+    """Change of ozone AQI per 30 days and metro, plain and with the effect of temperature taken out.
+
+    ``readings`` are clean readings with their metro. Daily means of ozone are fitted by least
+    squares on the day, then on day and temperature. Slopes that the days cannot tell are NULL.
+    """
+    value = lambda name, column: F.avg(F.when(F.col("parameter_name") == name, F.col(column)))
+    days = (readings.where(F.col("parameter_name").isin("OZONE", "TEMP")).groupBy("msa_code", "observed_date")
+            .agg(value("OZONE", "observed_aqi").alias("o"), value("TEMP", "observed_value").alias("w"))
+            .where("o IS NOT NULL AND w IS NOT NULL").withColumn("t", F.unix_date("observed_date").cast("double")))
+    fits = days.groupBy("msa_code").agg(
+        F.count(F.lit(1)).alias("n_days"), (F.max("w") - F.min("w")).alias("_range"),
+        *[F.covar_pop(a, b).alias(f"_{a}{b}") for a, b in ("tt", "ww", "tw", "to", "wo")])
+    tt, ww, tw, to, wo = (F.col(f"_{c}") for c in ("tt", "ww", "tw", "to", "wo"))
+    # Nested, so that no division is reached whose divisor may be 0.
+    told_apart = lambda x: F.when((F.col("n_days") >= 4) & (F.col("_range") > 1e-9), F.when(
+        tw * tw <= (1 - 1e-9) * tt * ww, x / (tt * ww - tw * tw)))
+    return fits.select(
+        "msa_code", "n_days", F.when(F.col("n_days") >= 2, 30 * to / tt).alias("plain_slope_per_30_days"),
+        (30 * told_apart(to * ww - wo * tw)).alias("adjusted_slope_per_30_days"),
+        told_apart(wo * tt - to * tw).alias("aqi_per_degree"))
+
+
 def weekday_weekend_ozone(readings: DataFrame) -> DataFrame:
     rows = readings.where((F.col("parameter_name") == "OZONE") & F.col("observed_aqi").isNotNull())
     weekend = F.dayofweek("observed_date").isin(1, 7)

@@ -17,8 +17,10 @@ from airpulse import schemas
 from airpulse.operators import cleaning, quality, rollups
 from airpulse.plans.models import Models
 from airpulse.session import work_path
+from airpulse.sinks import versioned
 from airpulse.sinks.tables import read_monthly, write_clustered, write_monthly
 from airpulse.sources import tables
+from airpulse.sources.seed import read_mapping_csv
 
 
 def output_dir(spark: SparkSession, out_path: str | None, name: str, base_dir: str = "") -> str:
@@ -67,6 +69,18 @@ def load_site_mapping(spark: SparkSession, base_dir: str, view_name: str = "site
     return spark.table(view_name)
 
 
+def load_mapping_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Replace the mapping table below ``out_dir`` by the CSV file in which people edit it.
+
+    All columns are text as in the file, and an empty field is NULL. The mapping's checks are
+    written beside the table; they never stop the load. Returns the new table."""
+    path = versioned.replace(spark, f"{out_dir}/site_mapping", read_mapping_csv(spark, csv_path))
+    mapping = spark.read.parquet(path)
+    quality.run_checks({"site_mapping": mapping}, quality.DECLARED_CHECKS) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/site_mapping_checks")
+    return mapping
+
+
 def build_site_dimension(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """The current record of each site, rewritten whole and clustered by site_id."""
     path = output_dir(spark, out_path, "site_dimension", base_dir)

@@ -8,36 +8,40 @@ months (see ``airpulse.sinks.tables.merge_months``).
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpulse import schemas
-from airpulse.operators import cleaning, history
+from airpulse.operators import cleaning, history, rollups
 from airpulse.operators.metro_reports import metro_days_flat
 from airpulse.operators.rollups import daily_from_hours
 from airpulse.plans.ingest import job_dir
 from airpulse.plans.models import Models
 from airpulse.sinks import files
 from airpulse.sinks.staged import stage
-from airpulse.sinks.tables import MONTH_COLUMN, finish_merges, merge_months, read_monthly, write_monthly
+from airpulse.sinks.tables import finish_merges, merge_months, read_monthly, replace_days
 from airpulse.sources import tables
 
 READINGS_CLUSTER = ["site_id", "parameter_name", "observed_date"]
 SITES_CLUSTER = ["site_id", "parameter_name", "observed_date"]
+SITE_HOURS_CLUSTER = ["site_id", "observed_date"]
+METRO_DAYS_CLUSTER = ["msa_name", "observed_date"]
 
 
 def high_water_mark(spark: SparkSession, target_path: str, column: str):
     """Greatest ``column`` in the target, or None when it is missing or empty.
 
-    The months are those of ``column``, so only the newest is read."""
+    The months are those of ``column``, so only the newest that has rows is read."""
     finish_merges(spark, target_path)
     months = [d for d in files.list_dirs(spark, target_path) if re.fullmatch(r"\w+=\d{4}-\d\d-\d\d", d)]
-    if not months:
-        return None
-    part, newest = max(months).split("=")
-    return spark.read.parquet(target_path).where(F.col(part) == F.lit(newest).cast("date")).agg(F.max(column)).first()[0]
+    for part, month in (m.split("=") for m in sorted(months, reverse=True)):
+        newest = spark.read.parquet(target_path).where(F.col(part) == F.lit(month).cast("date")).agg(F.max(column)).first()[0]
+        if newest is not None:
+            return newest
+    return None
 
 
 def refresh_clean_readings(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
@@ -58,19 +62,10 @@ def restate_clean_readings_since(spark: SparkSession, target_path: str, source:
                                  since: str) -> DataFrame:
     """Recompute the clean readings from day ``since`` on from the source, leaving rows
     before it untouched; only month partitions from ``since`` on are rewritten."""
-    since_col = F.lit(since).cast("date")
+    first = datetime.date.fromisoformat(since)
     fresh = cleaning.clean_readings(
-        source.select(*schemas.READINGS_COLUMNS).where(F.to_date("observed_at") >= since_col))
-    current = spark.read.parquet(target_path)
-    first_month = F.trunc(since_col, "month")
-    before_in_months = current.where((F.col(MONTH_COLUMN) >= first_month)
-                                     & (F.col("observed_date") < since_col))
-    merged = before_in_months.select(*schemas.CLEAN_READINGS_COLUMNS).unionByName(fresh)
-    staging = f"{target_path.rstrip('/')}_staging/{files.new_run_id()}"
-    write_monthly(merged, staging, "observed_at", READINGS_CLUSTER)
-    write_monthly(spark.read.parquet(staging).drop(MONTH_COLUMN), target_path, "observed_at",
-                  READINGS_CLUSTER)
-    files.delete_own(spark, staging)
+        source.select(*schemas.READINGS_COLUMNS).where(F.to_date("observed_at") >= F.lit(first)))
+    replace_days(spark, target_path, fresh, first, READINGS_CLUSTER, schemas.CLEAN_READINGS_COLUMNS)
     return read_monthly(spark, target_path, schemas.CLEAN_READINGS_COLUMNS)
 
 
@@ -85,6 +80,67 @@ def refresh_clean_site_snapshots(spark: SparkSession, target_path: str, source:
     return read_monthly(spark, target_path, schemas.CLEAN_SITES_COLUMNS)
 
 
+def _from_last_day(rows: DataFrame, last: datetime.date | None) -> DataFrame:
+    return rows if last is None else rows.where(F.col("observed_date") >= F.lit(last))
+
+
+def refresh_site_hours(spark: SparkSession, target_path: str, clean: DataFrame, site_dim: DataFrame) -> DataFrame:
+    """Bring the site-hour facts up to the clean readings.
+
+    The table's last day is reopened, since it may have been loaded in part; earlier days keep
+    their facts, with the site records of their time. Returns the whole table."""
+    last = high_water_mark(spark, target_path, "observed_date")
+    replace_days(spark, target_path, rollups.site_hours(_from_last_day(clean, last), site_dim), last,
+                 SITE_HOURS_CLUSTER, schemas.SITE_HOURS_COLUMNS)
+    return read_monthly(spark, target_path, schemas.SITE_HOURS_COLUMNS)
+
+
+def refresh_metro_days(spark: SparkSession, target_path: str, facts: DataFrame, metro_dim: DataFrame,
+                       threshold: float = rollups.DEFAULT_THRESHOLD) -> DataFrame:
+    """Bring the metro-day mart up to the site-hour facts, from the mart's last day on."""
+    last = high_water_mark(spark, target_path, "observed_date")
+    replace_days(spark, target_path, rollups.metro_days(_from_last_day(facts, last), metro_dim, threshold), last,
+                 METRO_DAYS_CLUSTER, schemas.METRO_DAYS_COLUMNS)
+    return read_monthly(spark, target_path, schemas.METRO_DAYS_COLUMNS)
+
+
+def repair_late_days(spark: SparkSession, tables_dir: str, source: DataFrame, late: DataFrame,
+                     site_dim: DataFrame, metro_dim: DataFrame) -> DataFrame:
+    """Carry late readings through to the metro-day mart and show each figure before and after.
+
+    ``late`` holds raw readings that the ordinary refreshes ignore, as their hours are at or before
+    the clean table's latest. The days they touch are rebuilt from all their rows in ``source`` in
+    ``clean_readings``, ``site_hours`` and ``metro_days`` below ``tables_dir``; no other day changes.
+
+    Returns one row per metro and late day that the mart held before or holds after. The figures
+    before are those of the mart as this run finds it.
+    """
+    clean_path, hours_path, days_path = (f"{tables_dir}/{t}" for t in ("clean_readings", "site_hours", "metro_days"))
+    mark = high_water_mark(spark, clean_path, "observed_at")
+    days = [r[0] for r in late.where(F.col("observed_at") <= F.lit(mark)).select(F.to_date("observed_at")).distinct().collect()]
+    on_days = F.col("observed_date").isin(days)
+
+    def figures(prefix: str) -> DataFrame:
+        return stage(read_monthly(spark, days_path, schemas.METRO_DAYS_COLUMNS).where(on_days).select(
+            "msa_code", "observed_date", F.col("mean_observed_aqi").alias(f"{prefix}_mean_aqi"),
+            F.col("max_observed_aqi").alias(f"{prefix}_max_aqi"),
+            F.col("hours_mean_above_aqi_threshold").alias(f"{prefix}_bad_hours")), f"{prefix}-metro-days")
+
+    old = figures("old")
+    if days:
+        steps = [(clean_path, READINGS_CLUSTER, schemas.CLEAN_READINGS_COLUMNS,
+                  lambda: cleaning.clean_readings(source.select(*schemas.READINGS_COLUMNS).where(F.to_date("observed_at").isin(days)))),
+                 (hours_path, SITE_HOURS_CLUSTER, schemas.SITE_HOURS_COLUMNS,
+                  lambda: rollups.site_hours(spark.read.parquet(clean_path).where(on_days), site_dim)),
+                 (days_path, METRO_DAYS_CLUSTER, schemas.METRO_DAYS_COLUMNS,
+                  lambda: rollups.metro_days(spark.read.parquet(hours_path).where(on_days), metro_dim))]
+        for path, cluster_by, columns, build in steps:
+            replace_days(spark, path, build(), min(days), cluster_by, columns, days)
+    return old.join(figures("new"), ["msa_code", "observed_date"], "full_outer").select(
+        "msa_code", "observed_date", "old_mean_aqi", "new_mean_aqi", "old_max_aqi", "new_max_aqi",
+        "old_bad_hours", "new_bad_hours")
+
+
 def drift_report(a: DataFrame, b: DataFrame) -> DataFrame:
     """Keys where table A (incremental) and table B (full rebuild) differ."""
     key = cleaning.READING_KEY

@@ -1,11 +1,10 @@
 """Loading fetched feed files into the raw tables.
 
-Loads are resumable and exactly-once per fetched file: accepted rows are written into
-the raw table partitioned by ``file_id`` with dynamic partition overwrite, rejected lines
-go to a quarantine table the same way, and the per-file status table is appended last.
-A restart skips files already in the status table and re-does any file whose rows were
-written but whose status was not; re-doing a file overwrites its own partition, so no
-file is ever appended twice.
+Loads are resumable and exactly-once per fetched file: accepted rows are merged into the raw
+table by ``file_id``, rejected lines go to a quarantine table the same way, and the per-file
+status table is appended last. Both tables are partitioned by the day that the files are dated.
+A restart skips files already in the status table and re-does any file whose rows were written
+but whose status was not; re-doing a file replaces its own rows, so none is appended twice.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from airpulse.functions.time import epoch_micros
 from airpulse.operators.ordering import pick_first
 from airpulse.session import work_path
 from airpulse.sinks import files, versioned
-from airpulse.sources import feeds, tables
+from airpulse.sinks.tables import merge_file_rows
+from airpulse.sources import archive, feeds, tables
 
 
 def job_dir(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -53,12 +53,8 @@ def _load_files(spark: SparkSession, todo: DataFrame, parse, when_col: str, raw_
     staging = f"{status_path}_staging/{files.new_run_id()}"
     parse(todo).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.where("accepted").select(*raw_columns, "file_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id").parquet(raw_path))
-    (staged.where("not accepted").select("line_no", "line", "file_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id").parquet(quarantine_path))
+    merge_file_rows(spark, raw_path, staged.where("accepted"), raw_columns, when_col)
+    merge_file_rows(spark, quarantine_path, staged.where("not accepted"), ["path", "line_no", "line"], when_col)
     feeds.file_outcomes(staged, todo, when_col).write.mode("append").parquet(status_path)
     files.delete_own(spark, staging)
 
@@ -99,6 +95,26 @@ def ingest_site_files(spark: SparkSession, base_dir: str, out_dir: str | None =
                         schemas.SITE_SNAPSHOTS_COLUMNS, out)
 
 
+def load_hourly_archive(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """Load a folder of gzipped hourly feed files into the raw readings table below ``out_dir``.
+
+    Files loaded before are skipped. Returns the table's rows with the path of each row's file."""
+    archived = feeds.hourly_files(archive.read_archive(spark, archive_dir))
+    columns = ["path", *schemas.READINGS_COLUMNS]
+    ingest_files(spark, archived, feeds.parse_hourly, "file_hour", columns, out_dir)
+    return spark.read.parquet(f"{out_dir}/raw").select(*columns)
+
+
+def load_site_archive(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """Load a folder of gzipped site files into the raw site table, dated by the files' folders.
+
+    Files loaded before are skipped. Returns the table's rows with the path of each row's file."""
+    archived = feeds.site_files(archive.read_archive(spark, archive_dir))
+    columns = ["path", *schemas.SITE_SNAPSHOTS_COLUMNS]
+    ingest_files(spark, archived, feeds.parse_sites, "file_date", columns, out_dir)
+    return spark.read.parquet(f"{out_dir}/raw").select(*columns)
+
+
 def reload_raw_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the raw readings table from all fetched hourly files as a new version
     that replaces the old one in one step; returns each file's outcome."""

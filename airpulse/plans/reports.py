@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airpulse.operators import intervals, metro_reports, quality, raw_profiles, site_reports, spatial
+from airpulse.operators import events, intervals, metro_reports, quality, raw_profiles, site_reports, spatial
 from airpulse.operators.dimensions import latest_complete_sites
 from airpulse.operators.rollups import daily_from_hours
 from airpulse.plans.models import Models
@@ -146,6 +146,19 @@ def ozone_temperature_correlation(spark: SparkSession, base_dir: str) -> DataFra
     return metro_reports.ozone_temperature_correlation(m.clean_readings, m.site_dimension)
 
 
+def weather_adjusted_ozone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ozone trend per metro with the effect of air temperature taken out."""
+    m = Models(spark, base_dir)
+    return metro_reports.weather_adjusted_ozone_trend(
+        metro_reports.metro_readings(m.clean_readings, m.site_dimension))
+
+
+def regional_bad_air_events(spark: SparkSession, base_dir: str, max_km: float = 150.0) -> DataFrame:
+    """Bad-air events that spread over neighbouring metros and successive days."""
+    m = Models(spark, base_dir)
+    return events.regional_bad_air_events(m.metro_bad_air_hours, m.metro_dimension, max_km)
+
+
 def weekday_weekend_ozone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean ozone AQI on weekdays against weekends per metro."""
     m = Models(spark, base_dir)

@@ -8,6 +8,8 @@ keys so Parquet statistics skip row groups.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,47 @@ def merge_months(spark: SparkSession, path: str, increment: DataFrame, key: list
     files.delete_own(spark, staging)
 
 
+def replace_days(spark: SparkSession, path: str, fresh: DataFrame, since: datetime.date | None,
+                 cluster_by: list[str], columns: list[str], days: list[datetime.date] | None = None) -> None:
+    """Replace the rows from day ``since`` on, or only those of ``days``, by ``fresh``.
+
+    ``since`` is also the first of ``days``; None stands for a table without rows. Only months that
+    lose or gain rows are rewritten, and their other days are carried over. A day without fresh rows
+    ends empty. Stopped runs are completed as for ``merge_months``.
+    """
+    finish_merges(spark, path)
+    merged = stage(with_month(fresh.select(*columns), "observed_date"), "fresh-days")
+    touched = {r[0] for r in merged.select(MONTH_COLUMN).distinct().collect()}
+    if since is not None and files.has_data(spark, path):
+        stale = F.col("observed_date") >= F.lit(since)
+        if days is not None:
+            stale = stale & F.col("observed_date").isin(days)
+        old = spark.read.parquet(path).where(F.col(MONTH_COLUMN) >= F.lit(since.replace(day=1)))
+        touched |= {r[0] for r in old.where(stale).select(MONTH_COLUMN).distinct().collect()}
+        merged = in_partitions(old, MONTH_COLUMN, list(touched)).where(~stale).select(
+            *columns, MONTH_COLUMN).unionByName(merged)
+    if not touched:
+        return
+    staging = f"{path.rstrip('/')}_staging/{files.new_run_id()}"
+    write_monthly(merged.drop(MONTH_COLUMN), staging, "observed_date", cluster_by, replace_all=True)
+    filled = [d for d in files.list_dirs(spark, staging) if "=" in d]
+    if filled:
+        _swap_in(spark, staging, path, MONTH_COLUMN)
+    for folder in {f"{MONTH_COLUMN}={month}" for month in touched} - set(filled):
+        spark.createDataFrame([], merged.drop(MONTH_COLUMN).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+    files.delete_own(spark, staging)
+
+
+def merge_file_rows(spark: SparkSession, path: str, rows: DataFrame, columns: list[str], when_col: str) -> None:
+    """Put rows parsed from feed files into one partition for each day that the files are dated.
+
+    A file loaded again replaces its own rows, so a repeated load adds nothing.
+    """
+    dated = rows.withColumn("file_day", F.to_date(when_col))
+    merge_months(spark, path, dated, ["file_id"], "file_day", ["file_id"], [*columns, "file_id", "file_day"],
+                 grain="day")
+
+
 def anti_by_key(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``left`` whose key (NULL equal to NULL) is not in ``right``."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key]).distinct()

@@ -1,18 +1,19 @@
 """Streaming ingest of fetched feed files into the raw tables.
 
-The landing table is read as a file stream of fetches. Each micro-batch parses its
-files and writes their accepted rows into the raw table partitioned by ``file_id`` with
-dynamic partition overwrite, so a replayed batch rewrites the same partitions instead of
-appending twice; the checkpoint's offsets make a restart skip processed files.
+The landing table is read as a file stream of fetches. Each micro-batch parses its files and
+merges their accepted rows into the raw table by ``file_id``, so a replayed batch replaces its
+own rows instead of appending twice; the checkpoint's offsets make a restart skip processed files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airpulse import schemas
 from airpulse.sinks import files
+from airpulse.sinks.tables import merge_file_rows
 from airpulse.sources import feeds
 
 
@@ -26,32 +27,27 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def _run(spark: SparkSession, landing_path: str, out_dir: str, rows_fn, columns: list[str],
-         max_files_per_trigger: int | None) -> DataFrame:
+def _run(spark: SparkSession, landing_path: str, out_dir: str, parse: Callable[[DataFrame], DataFrame],
+         when_col: str, columns: list[str], max_files_per_trigger: int | None) -> DataFrame:
     raw_path = f"{out_dir}/raw"
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        rows = rows_fn(batch).select(*columns)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(raw_path))
+        merge_file_rows(spark, raw_path, parse(batch).where("accepted"), ["line_no", *columns], when_col)
 
     q = (landing_stream(spark, landing_path, max_files_per_trigger).writeStream
          .option("checkpointLocation", f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).foreachBatch(load).start())
     q.awaitTermination()
-    # file_id comes back from the partition folder names; restore its declared type.
-    return spark.read.parquet(raw_path).withColumn("file_id", F.col("file_id").cast("long"))
+    return spark.read.parquet(raw_path).select("file_id", "line_no", *columns)
 
 
 def ingest_hourly_stream(spark: SparkSession, landing_path: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    cols = ["line_no", *schemas.READINGS_COLUMNS, "file_id"]
-    out = _run(spark, landing_path, out_dir, feeds.hourly_rows, cols, max_files_per_trigger)
-    return out.select("file_id", "line_no", *schemas.READINGS_COLUMNS)
+    return _run(spark, landing_path, out_dir, lambda batch: feeds.parse_hourly(feeds.hourly_files(batch)),
+                "file_hour", schemas.READINGS_COLUMNS, max_files_per_trigger)
 
 
 def ingest_site_stream(spark: SparkSession, landing_path: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    cols = ["line_no", *schemas.SITE_SNAPSHOTS_COLUMNS, "file_id"]
-    out = _run(spark, landing_path, out_dir, feeds.site_rows, cols, max_files_per_trigger)
-    return out.select("file_id", "line_no", *schemas.SITE_SNAPSHOTS_COLUMNS)
+    return _run(spark, landing_path, out_dir, lambda batch: feeds.parse_sites(feeds.site_files(batch)),
+                "file_date", schemas.SITE_SNAPSHOTS_COLUMNS, max_files_per_trigger)

@@ -151,3 +151,49 @@ def test_target_scan_lists_its_partitions(spark, scratch):
     incremental.refresh_clean_readings(spark, target, tables.readings(spark, data_dir("sf0.001")))
     rows = in_partitions(spark.read.parquet(target), "observed_month", [datetime.date(2024, 1, 1)])
     assert "2024-01-01" in str(rows._jdf.queryExecution().executedPlan()).split("PartitionFilters")[1]
+
+
+def _build(spark, base, out, readings):
+    """Clean readings, site hours and metro days of ``readings``, refreshed below ``out``."""
+    m = Models(spark, base)
+    clean = incremental.refresh_clean_readings(spark, f"{out}/clean_readings", readings)
+    facts = incremental.refresh_site_hours(spark, f"{out}/site_hours", clean, m.site_dimension)
+    return facts, incremental.refresh_metro_days(spark, f"{out}/metro_days", facts, m.metro_dimension)
+
+
+def _same_models(spark, base, readings, facts, days):
+    want = Models(spark, base, readings=readings)
+    assert spark_rows(facts, schemas.SITE_HOURS_COLUMNS) == spark_rows(want.site_hours, schemas.SITE_HOURS_COLUMNS)
+    assert spark_rows(days, schemas.METRO_DAYS_COLUMNS) == spark_rows(want.metro_days, schemas.METRO_DAYS_COLUMNS)
+
+
+def test_refreshed_facts_and_mart_equal_full_builds(spark, scratch):
+    base = data_dir("sf0.001")
+    raw = tables.readings(spark, base).where("observed_at >= '2024-01-25'")
+    # The first run stops in the middle of a day, the second adds the rest of it and a new month.
+    _build(spark, base, scratch, raw.where("observed_at < '2024-01-30 11:00:00'"))
+    late = raw.where("observed_at < '2024-02-04'")
+    _same_models(spark, base, late, *_build(spark, base, scratch, late))
+    _same_models(spark, base, late, *_build(spark, base, scratch, late))
+
+
+def test_late_days_reach_the_mart(spark, scratch):
+    base = data_dir("sf0.001")
+    m = Models(spark, base)
+    raw = tables.readings(spark, base).where("observed_at >= '2024-01-28' AND observed_at < '2024-02-05'")
+    held_back = raw.where("observed_at >= '2024-01-31' AND observed_at < '2024-02-02'")
+    _build(spark, base, scratch, raw.exceptAll(held_back))
+    changes = incremental.repair_late_days(spark, scratch, raw, held_back, m.site_dimension, m.metro_dimension)
+    assert {str(r.observed_date) for r in changes.collect()} == {"2024-01-31", "2024-02-01"}
+    assert changes.where("old_mean_aqi IS NOT NULL").count() == 0 < changes.where("new_max_aqi IS NOT NULL").count()
+    facts, days = (spark.read.parquet(f"{scratch}/{t}") for t in ("site_hours", "metro_days"))
+    _same_models(spark, base, raw, facts, days)
+
+
+def test_restated_month_without_rows_ends_empty(spark, scratch):
+    raw = tables.readings(spark, data_dir("sf0.001"))
+    target = f"{scratch}/clean"
+    incremental.refresh_clean_readings(spark, target, raw)
+    left = raw.where("observed_at < '2024-02-10'")
+    _same(incremental.restate_clean_readings_since(spark, target, left, "2024-02-10"), Models(spark, readings=left).clean_readings)
+    assert str(incremental.high_water_mark(spark, target, "observed_at")).startswith("2024-02-09")

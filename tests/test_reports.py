@@ -18,7 +18,7 @@ SAME = [
     "daily_cleaning_funnel", "mapping_vs_feed_msa", "site_outage_intervals", "msa_site_counts_daily",
     "metro_pollutant_trend", "metro_livability_ranking", "weekday_weekend_ozone",
     "metro_bad_air_episodes", "metro_exceedance_streaks", "metro_day_peak_contributors",
-    "site_rolling_pollutant_means", "ozone_temperature_correlation", "geohash_cell_daily_aqi",
+    "site_rolling_pollutant_means", "ozone_temperature_correlation", "weather_adjusted_ozone_trend", "geohash_cell_daily_aqi",
     "nearest_metro_for_unmapped_sites", "site_reading_outliers", "clean_readings_check_failures",
 ]
 
