@@ -197,3 +197,17 @@ def test_restated_month_without_rows_ends_empty(spark, scratch):
     left = raw.where("observed_at < '2024-02-10'")
     _same(incremental.restate_clean_readings_since(spark, target, left, "2024-02-10"), Models(spark, readings=left).clean_readings)
     assert str(incremental.high_water_mark(spark, target, "observed_at")).startswith("2024-02-09")
+
+
+def test_drift_names_missing_extra_and_changed_keys(spark):
+    full = Models(spark, data_dir("sf0.001")).clean_readings.where("observed_date = '2024-01-20' AND parameter_name = 'OZONE'")
+    rows = full.orderBy("observed_at", "site_id").limit(4).collect()
+    # Made-up drift: the first key is gone, the second has another value, the last exists only here.
+    changed = rows[1].asDict() | {"observed_value": 1234.5}
+    extra = rows[3].asDict() | {"site_id": None}
+    ours = spark.createDataFrame([tuple(r[c] for c in full.columns) for r in (changed, rows[2], rows[3], extra)], full.schema)
+    got = {(r.kind, r.site_id, r.observed_at, r.a_value, r.b_value)
+           for r in incremental.drift_report(ours, spark.createDataFrame(rows, full.schema)).collect()}
+    assert got == {("missing", rows[0].site_id, rows[0].observed_at, None, rows[0].observed_value),
+                   ("changed", rows[1].site_id, rows[1].observed_at, 1234.5, rows[1].observed_value),
+                   ("extra", None, rows[3].observed_at, rows[3].observed_value, None)}
