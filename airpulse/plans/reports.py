@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airpulse.operators import events, intervals, metro_reports, quality, raw_profiles, site_reports, spatial
+from airpulse.operators import events, gap_filling, intervals, metro_reports, quality, raw_profiles, site_reports, spatial
 from airpulse.operators.dimensions import latest_complete_sites
 from airpulse.operators.rollups import daily_from_hours
 from airpulse.plans.models import Models
@@ -159,6 +159,11 @@ def regional_bad_air_events(spark: SparkSession, base_dir: str, max_km: float =
     return events.regional_bad_air_events(m.metro_bad_air_hours, m.metro_dimension, max_km)
 
 
+def fill_missing_metro_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated AQI of metro-hours without data, and of held-out hours to show the error."""
+    return gap_filling.fill_missing_hours(Models(spark, base_dir).metro_hours)
+
+
 def weekday_weekend_ozone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean ozone AQI on weekdays against weekends per metro."""
     m = Models(spark, base_dir)
