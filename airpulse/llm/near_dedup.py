@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpulse.llm.wordhash import LOWER, SYMBOLS, Stretches, chunks, scramble, words
@@ -92,18 +93,20 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], most_docs: int, most_shingles: int) -> Iterator[pa.RecordBatch]:
     """Number the blocks of documents to compare, cutting large groups where a block is full."""
     block = TaskContext.get().partitionId() << 40
     last, docs, shingles = None, 0, 0
     for batch in batches:
-        numbers = []
-        for group, order, large, n in zip(*(batch[c].to_pylist() for c in ("label", "turn", "large", "n_shingles"))):
-            if (group, order) != last or large and (docs >= BLOCK_DOCS or shingles >= BLOCK_SHINGLES):
+        rows, numbers = [], []
+        for row, (group, order, large, n) in enumerate(zip(*(
+                batch[c].to_pylist() for c in ("label", "turn", "large", "n_shingles")))):
+            if (group, order) != last or large and (docs >= most_docs or shingles >= most_shingles):
                 block, docs, shingles, last = block + 1, 0, 0, (group, order)
             docs, shingles = docs + 1, shingles + n
+            rows.append(row)
             numbers.append(block)
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "block": pa.array(numbers, pa.int64())})
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "block": pa.array(numbers, pa.int64())})
 
 
 def linked_labels(sets: list[np.ndarray], least: int) -> np.ndarray:
@@ -140,6 +143,58 @@ def linked_labels(sets: list[np.ndarray], least: int) -> np.ndarray:
         label = new
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle in a text's set, with the text's other columns."""
+    for batch in batches:
+        rows, sets, size = [], [], 0
+        for row, held in enumerate(shingle_sets(batch["text"])):
+            rows.append(np.full(len(held), row))
+            sets.append(held.view(np.int64))
+            size += len(held)
+            if size >= 1 << 18 or row == batch.num_rows - 1:
+                owner = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_pydict({**{c: batch[c].take(owner) for c in ("doc_id", "component", "n")},
+                                                  "shingle": np.concatenate(sets)})
+                rows, sets, size = [], [], 0
+
+
+def _links_across(docs: DataFrame, members: DataFrame, least: int) -> DataFrame:
+    """All links between different components of ``members`` (doc_id, component, n), as pairs of components.
+
+    Shingles held within one component only cannot count, so the others are ordered from rare to
+    common, behind them. Two similar sets must meet early in that order: at the first shingle they
+    share, enough must be left in both to reach ``least`` percent. So documents are joined on
+    their rarest shingles alone, and the pairs found are counted in full. The work is spread by
+    shingle and document; no text or group has to fit into a task.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").dropDuplicates(["doc_id"])
+    shingles = stage(texts.select("doc_id", "component", "n", "text").mapInArrow(
+        _shingle_rows, "doc_id long, component long, n long, shingle long"), "open-shingles")
+    across = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"),
+                                             F.max("component").alias("high")).where("low <> high")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    held = stage(shingles.join(across.select("shingle", "holders"), "shingle").select(
+        "doc_id", "component", "n", "shingle", F.row_number().over(order).cast("long").alias("rest")), "shared-shingles")
+    # Of each pair, the smaller set needs more of its own shingles to be shared than the larger.
+    smaller = held.where(F.col("rest") * (100 + least) >= F.col("n") * (2 * least))
+    larger = held.where(F.col("rest") * 100 >= F.col("n") * least)
+    parts = stage(smaller.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts")), "shingle-parts")
+    columns = ("doc_id", "component", "n", "rest")
+    a = smaller.join(parts, "shingle").select("shingle", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"),
+                                              *[F.col(c).alias(f"{c}_a") for c in columns])
+    b = larger.join(parts, "shingle").select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                                             *[F.col(c).alias(f"{c}_b") for c in columns])
+    pairs = stage(a.join(b, ["shingle", "part"]).where(
+        (F.col("component_a") != F.col("component_b"))
+        & (F.struct("n_a", "doc_id_a") < F.struct(F.col("n_b").alias("n_a"), F.col("doc_id_b").alias("doc_id_a")))
+        & (F.least("rest_a", "rest_b") * (100 + least) >= (F.col("n_a") + F.col("n_b")) * least)
+    ).select("doc_id_a", "doc_id_b", "component_a", "component_b", (F.col("n_a") + F.col("n_b")).alias("total")).distinct(), "open-pairs")
+    common = pairs.join(held.select(F.col("doc_id").alias("doc_id_a"), "shingle"), "doc_id_a").join(
+        held.select(F.col("doc_id").alias("doc_id_b"), "shingle"), ["doc_id_b", "shingle"])
+    return common.groupBy(*pairs.columns).count().where(F.col("count") * (100 + least) >= F.col("total") * least).select(
+        F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     """Group documents whose sets of 5-word shingles overlap by ``least_percent`` or more.
 
@@ -148,8 +203,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
        enough common prefix are candidates; the prefix is longer in crowded regions.
     3. Candidates that hang together are compared, each with each, on their full sets, in blocks
        of bounded size. A group that exceeds a block is cut ORDERS times, each time in another
-       order, so near copies meet in several blocks.
-    4. Confirmed links are joined to components.
+       order, so most near copies meet in a block.
+    4. Confirmed links are joined to components. Where a cut group is left in several, all links
+       between them are found by joining documents on their rarest shingles.
 
     A pair at exactly 0.75 is a candidate with a probability of 0.9999 in a sparse region and of
     0.997 in a crowded one; no link below the threshold is made.
@@ -179,7 +235,8 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
         F.col("signature").substr(F.col("turn") * step + 1, F.lit(step)).alias("prefix"), "doc_id"))
     ordered = turns.select("label", "turn", place.alias("place"), "large", "doc_id", "n_shingles").repartitionByRange(
         "label", "turn", "place").sortWithinPartitions("label", "turn", "place")
-    blocks = stage(ordered.mapInArrow(_blocks, "doc_id long, block long"), "blocks")
+    blocks = stage(ordered.mapInArrow(
+        partial(_blocks, most_docs=BLOCK_DOCS, most_shingles=BLOCK_SHINGLES), "doc_id long, block long"), "blocks")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(blocks, "doc_id")
 
     def confirm(block: pa.Table) -> pa.Table:
@@ -191,9 +248,14 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
         return pa.table({"a": doc[label], "b": doc})
 
     links = texts.groupBy("block").applyInArrow(confirm, "a long, b long")
-    components = connected_components(links)
-    found = stage(classes.join(components, F.col("doc_id") == F.col("id"), "left").select(
-        "set_key", F.coalesce("label", "doc_id").alias("component")), "components")
+    components = stage(connected_components(links).select(F.col("id").alias("doc_id"), F.col("label").alias("component")), "block-components")
+    members = groups.join(sizes.where("large"), "label").join(components, "doc_id").select(
+        "label", "doc_id", "component", F.col("n_shingles").alias("n"))
+    split = members.groupBy("label").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = stage(members.join(split.select("label"), "label").drop("label"), "open-documents")
+    merged = connected_components(_links_across(docs, members, least_percent))
+    found = stage(classes.join(components, "doc_id", "left").join(merged, F.col("component") == F.col("id"), "left").select(
+        "set_key", F.coalesce("label", "component", "doc_id").alias("component")), "components")
     component = F.coalesce("component", "doc_id")
     return rows.drop("signature").join(found, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

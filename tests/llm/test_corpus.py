@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airpulse.llm.byte_repeats import remove_repeated_bytes
 from airpulse.llm.exact_dedup import exact_duplicates
@@ -74,6 +75,14 @@ def test_near_duplicates(docs):
         i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_near_duplicates_in_a_large_family(spark):
+    # Made-up texts on one template, 70 % alike; each even one and the next share a few more words and are 77 % alike.
+    template = " ".join(f"t{k}" for k in range(104))
+    rows = [(i, " ".join([template, *(f"p{i // 2}x{k}" for k in range(5)), *(f"d{i}x{k}" for k in range(16))])) for i in range(6000)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(6000)}
+
+
 def test_repeated_bytes(docs):
     seen, got = set(), _by_id(remove_repeated_bytes(docs))
     for i, t in _texts():
