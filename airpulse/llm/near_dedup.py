@@ -94,7 +94,10 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], most_docs: int, most_shingles: int) -> Iterator[pa.RecordBatch]:
-    """Number the blocks of documents to compare, cutting large groups where a block is full."""
+    """Number the blocks of documents to compare, cutting large groups where a block is full.
+
+    The document at a cut belongs to both blocks, so a row of near copies hangs together across it.
+    """
     block = TaskContext.get().partitionId() << 40
     last, docs, shingles = None, 0, 0
     for batch in batches:
@@ -102,6 +105,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], most_docs: int, most_shingles: in
         for row, (group, order, large, n) in enumerate(zip(*(
                 batch[c].to_pylist() for c in ("label", "turn", "large", "n_shingles")))):
             if (group, order) != last or large and (docs >= most_docs or shingles >= most_shingles):
+                if (group, order) == last and n < most_shingles:
+                    rows.append(row)
+                    numbers.append(block)
                 block, docs, shingles, last = block + 1, 0, 0, (group, order)
             docs, shingles = docs + 1, shingles + n
             rows.append(row)

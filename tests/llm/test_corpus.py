@@ -83,6 +83,14 @@ def test_near_duplicates_in_a_large_family(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(6000)}
 
 
+def test_near_duplicates_of_very_long_texts(spark):
+    # Made-up texts of three million numbers that differ in the last few; the third is another text.
+    first = F.when(F.col("id") < 2, 0).otherwise(5_000_000)
+    numbers = F.sequence(first, first + 3_000_010 + F.col("id").cast("int")).cast("array<string>")
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.array_join(numbers, " ").alias("text"))
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_repeated_bytes(docs):
     seen, got = set(), _by_id(remove_repeated_bytes(docs))
     for i, t in _texts():
