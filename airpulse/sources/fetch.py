@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airpulse.sinks.staged import stage
+
 FETCH_SCHEMA = ("path string, url string, fetch_status string, http_status int, "
                 "modified_at timestamp_ntz, length bigint, content binary")
 
@@ -98,11 +100,18 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
 def as_landing_rows(fetched: DataFrame, first_file_id: int) -> DataFrame:
     """Successful fetches as landing-table rows with new file ids from ``first_file_id``.
 
-    Ids are numbered over the small (path, fetch time) projection only and joined back,
-    so the file bodies stay spread over the tasks that fetched them."""
-    from pyspark.sql import Window
+    Ids follow path and fetch time. They are numbered over this small projection only, side by
+    side in ranges that each start where the range before ends, and joined back, so the file
+    bodies stay spread over the tasks that fetched them."""
     ok = fetched.where(F.col("fetch_status") == "ok")
-    w = Window.orderBy("path", "modified_at")
-    ids = ok.select("path", "modified_at").distinct().select(
-        "path", "modified_at", (F.row_number().over(w) + F.lit(first_file_id - 1)).cast("long").alias("file_id"))
-    return ok.join(ids, ["path", "modified_at"]).select("file_id", "path", "modified_at", "length", "content")
+    order = ["path", "modified_at"]
+    place = F.monotonically_increasing_id()
+    ranges = stage(ok.select(*order).distinct().repartitionByRange(*order).sortWithinPartitions(*order).select(
+        *order, F.shiftright(place, 33).alias("range"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("place")), "fetched-files")
+    starts, following = [], first_file_id
+    for number, count in sorted(ranges.groupBy("range").count().collect()):
+        starts.append((number, following))
+        following += count
+    starts = fetched.sparkSession.createDataFrame(starts, "range long, start long")
+    ids = ranges.join(F.broadcast(starts), "range").select(*order, (F.col("start") + F.col("place")).alias("file_id"))
+    return ok.join(ids, order).select("file_id", "path", "modified_at", "length", "content")

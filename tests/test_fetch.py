@@ -22,6 +22,8 @@ def test_fetch_reports_missing_files(spark, scratch):
     assert len(failed) == 1 and failed[0].path.endswith("HourlyData_2021011507.dat") and failed[0].content is None
     landing = fetch.as_landing_rows(got, 100)
     assert sorted(r.file_id for r in landing.collect()) == list(range(100, 123))
+    assert [r.file_id for r in landing.orderBy("path").collect()] == list(range(100, 123))
+    assert "Window" not in landing._jdf.queryExecution().toString()
 
 
 def test_range_ingest_fetches_and_loads(spark, scratch):
