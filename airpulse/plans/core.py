@@ -18,7 +18,7 @@ from airpulse.operators import cleaning, quality, rollups
 from airpulse.plans.models import Models
 from airpulse.session import work_path
 from airpulse.sinks import versioned
-from airpulse.sinks.tables import read_monthly, write_clustered, write_monthly
+from airpulse.sinks.tables import read_monthly, replace_table, write_clustered
 from airpulse.sources import tables
 from airpulse.sources.seed import read_mapping_csv
 
@@ -40,8 +40,8 @@ def build_clean_readings(spark: SparkSession, base_dir: str, out_path: str | Non
     """Valid, unique, scored readings, written in month partitions of observed_at and
     clustered by site, parameter and day."""
     path = output_dir(spark, out_path, "clean_readings", base_dir)
-    write_monthly(Models(spark, base_dir).clean_readings, path, "observed_at",
-                  ["site_id", "parameter_name", "observed_date"], replace_all=True)
+    replace_table(Models(spark, base_dir).clean_readings, path, "observed_at",
+                  ["site_id", "parameter_name", "observed_date"])
     return read_monthly(spark, path, schemas.CLEAN_READINGS_COLUMNS)
 
 
@@ -49,8 +49,8 @@ def build_clean_site_snapshots(spark: SparkSession, base_dir: str,
                                out_path: str | None = None) -> DataFrame:
     """Unique, typed site snapshots in month partitions of observed_date."""
     path = output_dir(spark, out_path, "clean_site_snapshots", base_dir)
-    write_monthly(Models(spark, base_dir).clean_site_snapshots, path, "observed_date",
-                  ["site_id", "parameter_name", "observed_date"], replace_all=True)
+    replace_table(Models(spark, base_dir).clean_site_snapshots, path, "observed_date",
+                  ["site_id", "parameter_name", "observed_date"])
     return read_monthly(spark, path, schemas.CLEAN_SITES_COLUMNS)
 
 
@@ -98,8 +98,8 @@ def build_metro_dimension(spark: SparkSession, base_dir: str, out_path: str | No
 def build_site_hours(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Nested site-hour facts in month partitions of observed_at."""
     path = output_dir(spark, out_path, "site_hours", base_dir)
-    write_monthly(Models(spark, base_dir).site_hours, path, "observed_at",
-                  ["site_id", "observed_date"], replace_all=True)
+    replace_table(Models(spark, base_dir).site_hours, path, "observed_at",
+                  ["site_id", "observed_date"])
     return read_monthly(spark, path, schemas.SITE_HOURS_COLUMNS)
 
 
@@ -107,8 +107,8 @@ def build_metro_days(spark: SparkSession, base_dir: str, out_path: str | None =
                      threshold: float = rollups.DEFAULT_THRESHOLD) -> DataFrame:
     """The metro-day mart in month partitions of observed_date, clustered by metro name."""
     path = output_dir(spark, out_path, "metro_days", base_dir)
-    write_monthly(Models(spark, base_dir, threshold=threshold).metro_days, path,
-                  "observed_date", ["msa_name", "observed_date"], replace_all=True)
+    replace_table(Models(spark, base_dir, threshold=threshold).metro_days, path,
+                  "observed_date", ["msa_name", "observed_date"])
     return read_monthly(spark, path, schemas.METRO_DAYS_COLUMNS)
 
 

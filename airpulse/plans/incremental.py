@@ -184,6 +184,8 @@ def backfill_clean_readings(spark: SparkSession, raw: DataFrame, out_dir: str) -
         end = F.add_months(F.lit(m).cast("date"), 1).cast("timestamp_ntz")
         refresh_clean_readings(spark, target, raw.where(F.col("observed_at") < end))
         files.write_text(spark, f"{progress}/{tag}/_SUCCESS", tag)
+    if not months:
+        refresh_clean_readings(spark, target, raw)
     return read_monthly(spark, target, schemas.CLEAN_READINGS_COLUMNS)
 
 
@@ -256,11 +258,12 @@ def forecast_metro_bad_air_hours(spark: SparkSession, base_dir: str, cutoff: str
 
 def metro_bad_air_hours_as_of(spark: SparkSession, base_dir: str, threshold: float = 90.0) -> DataFrame:
     """Bad-air hours per metro and day, with each site counted in the metro it belonged
-    to on the reading's day (from the site history) rather than in its current metro."""
+    to on the reading's day (from the site history) rather than in its current metro.
+    Sites without a metro code that day are left out."""
     m = Models(spark, base_dir, threshold=threshold)
     hours = history.metro_site_hours_as_of(m.clean_readings, history.build_history(m.clean_site_snapshots),
                                            m.site_mapping)
-    metro = (hours.groupBy("msa_code", "observed_at", "observed_date")
+    metro = (hours.where(F.col("msa_code").isNotNull()).groupBy("msa_code", "observed_at", "observed_date")
              .agg(F.avg("observed_aqi").alias("mean_observed_aqi"),
                   F.max("observed_aqi").alias("max_observed_aqi"),
                   F.count(F.lit(1)).alias("number_of_sites")))

@@ -9,6 +9,7 @@ keys so Parquet statistics skip row groups.
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from airpulse.sinks.staged import stage
 
 MONTH_COLUMN = "observed_month"
 DAY_COLUMN = "observed_day"
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+EMPTIED = "_emptied"
+STAGED = re.compile(r"\d{6}-")
 
 
 def _grain(grain: str):
@@ -33,33 +37,33 @@ def with_month(df: DataFrame, date_col: str, grain: str = "month") -> DataFrame:
     return df.withColumn(name, fn(F.col(date_col)))
 
 
-def write_monthly(df: DataFrame, path: str, date_col: str, cluster_by: list[str],
-                  mode: str = "overwrite", grain: str = "month", replace_all: bool = False) -> None:
-    """Write ``df`` in month partitions of ``date_col``, clustered by ``cluster_by``.
+def write_monthly(df: DataFrame, path: str, date_col: str, cluster_by: list[str], grain: str = "month") -> None:
+    """Write ``df`` to a new folder in month (or day) partitions of ``date_col``, clustered by ``cluster_by``.
 
-    By default only the partitions present in ``df`` are replaced (dynamic partition
-    overwrite); with ``replace_all`` the whole table is replaced, as a full build needs.
+    A table without rows keeps its columns: they are read from an empty file.
     """
     part, _ = _grain(grain)
-    out = with_month(df, date_col, grain)
     keys = [part, *cluster_by]
-    (out.repartitionByRange(*[F.col(k) for k in keys])
+    (with_month(df, date_col, grain).repartitionByRange(*[F.col(k) for k in keys])
         .sortWithinPartitions(*keys)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy(part)
         .parquet(path))
+    if not _partitions(df.sparkSession, path):
+        _leave_empty(df, path, f"{part}={NO_PARTITION}")
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str]) -> None:
-    """Rewrite a whole table, range-partitioned and sorted by ``cluster_by``."""
-    (df.repartitionByRange(*[F.col(k) for k in cluster_by])
+    """Rewrite a whole table, range-partitioned and sorted by ``cluster_by``.
+
+    The old rows stay until the new ones are computed."""
+    (stage(df, "clustered").repartitionByRange(*[F.col(k) for k in cluster_by])
        .sortWithinPartitions(*cluster_by)
        .write.mode("overwrite").parquet(path))
 
 
 def read_monthly(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a month-partitioned table back in its declared column order."""
+    """Read a partitioned table back in its declared column order."""
     return spark.read.parquet(path).select(*columns)
 
 
@@ -69,29 +73,73 @@ def in_partitions(rows: DataFrame, part: str, values: list) -> DataFrame:
     return rows.where(wanted | F.col(part).isNull() if None in values else wanted)
 
 
-def _swap_in(spark: SparkSession, staging: str, path: str, part: str) -> None:
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _partitions(spark: SparkSession, path: str) -> list[str]:
+    return [d for d in files.list_dirs(spark, path) if "=" in d]
+
+
+def _leave_empty(like: DataFrame, path: str, partition: str) -> None:
+    """Let a partition hold no rows, only the columns of ``like``."""
+    like.sparkSession.createDataFrame([], like.drop(partition.split("=")[0]).schema).write.mode("overwrite").parquet(
+        f"{path}/{partition}")
+
+
+def _swap_in(spark: SparkSession, staging: str, path: str, whole: bool) -> None:
+    part = _partitions(spark, staging)[0].split("=")[0]
+    rows = spark.read.parquet(staging)
+    rows = rows.withColumn(part, F.col(part).cast("date"))  # typeless where no partition has a value
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(part).parquet(path))
+    for partition in files.list_dirs(spark, f"{staging}/{EMPTIED}"):
+        _leave_empty(rows, path, partition)
+    if not _partitions(spark, path):
+        _leave_empty(rows, path, f"{part}={NO_PARTITION}")
+
+
+def _publish(rows: DataFrame, path: str, date_col: str, cluster_by: list[str], grain: str = "month",
+             whole: bool = False, emptied: set | frozenset = frozenset()) -> None:
+    """Stage ``rows``, then let them replace the whole table or the partitions that they fill.
+
+    Every change of a table comes this way. Staged changes are numbered in the order in which they
+    were made, so that a stopped one is completed, or dropped if the whole table was replaced since.
+    """
+    spark, root = rows.sparkSession, f"{path.rstrip('/')}_staging"
+    number = 1 + max((int(d[:6]) for d in files.list_dirs(spark, root) if STAGED.match(d)), default=0)
+    staging = f"{root}/{number:06d}-{'whole' if whole else 'merge'}-{files.new_run_id()}"
+    write_monthly(rows, staging, date_col, cluster_by, grain)
+    for value in emptied:
+        files.write_text(spark, f"{staging}/{EMPTIED}/{_grain(grain)[0]}={value}/_SUCCESS", "")
+    files.write_text(spark, f"{staging}/_READY", staging)
+    finish_merges(spark, path)
+    files.delete_own(spark, staging)
 
 
 def finish_merges(spark: SparkSession, path: str) -> None:
-    """Swap in what an earlier merge had staged completely when its run stopped.
+    """Swap in what earlier runs had staged completely when they stopped.
 
-    A merge replaces its partitions one after the other. Until all are in place the staged
-    copy stands, so repeating the swap completes the merge.
+    A change replaces its partitions one after the other. Until all are in place the staged copy
+    stands, so repeating the swap completes it. What was staged before the latest replacement of the
+    whole table is void.
     """
     root = f"{path.rstrip('/')}_staging"
-    for run in files.list_dirs(spark, root):
-        staging = f"{root}/{run}"
-        if files.exists(spark, f"{staging}/_SUCCESS") and not files.exists(spark, f"{staging}/_APPLIED"):
-            part = next(d.split("=")[0] for d in files.list_dirs(spark, staging) if "=" in d)
-            _swap_in(spark, staging, path, part)
-            files.write_text(spark, f"{staging}/_APPLIED", run)
+    open_runs = [d for d in files.list_dirs(spark, root) if STAGED.match(d) and files.exists(spark, f"{root}/{d}/_READY")
+                 and not files.exists(spark, f"{root}/{d}/_APPLIED")]
+    first = max((i for i, run in enumerate(open_runs) if "-whole-" in run), default=0)
+    for run in open_runs[first:]:
+        _swap_in(spark, f"{root}/{run}", path, "-whole-" in run)
+    for run in open_runs:  # the oldest first: none may be found open without those that followed it
+        files.write_text(spark, f"{root}/{run}/_APPLIED", run)
+
+
+def replace_table(df: DataFrame, path: str, date_col: str, cluster_by: list[str], grain: str = "month") -> None:
+    """Replace a whole partitioned table, as a full build does.
+
+    The old rows stay until the new ones are computed; changes of the old table that were stopped
+    halfway are void."""
+    _publish(df, path, date_col, cluster_by, grain, whole=True)
 
 
 def merge_months(spark: SparkSession, path: str, increment: DataFrame, key: list[str],
-                 date_col: str, cluster_by: list[str], columns: list[str],
-                 replace_keys: DataFrame | None = None, grain: str = "month") -> None:
+                 date_col: str, cluster_by: list[str], columns: list[str], grain: str = "month") -> None:
     """Merge ``increment`` into the partitioned table at ``path`` by ``key``.
 
     Only partitions (months, or days with ``grain="day"``) that the increment touches are
@@ -99,26 +147,17 @@ def merge_months(spark: SparkSession, path: str, increment: DataFrame, key: list
     partitions are staged first (the target cannot be overwritten while it is being
     read), then swapped in with a dynamic partition overwrite; ``finish_merges`` completes a
     swap that was cut short. A rerun with the same increment gives the same table, and an
-    empty increment changes nothing. ``replace_keys`` (key columns plus ``date_col``) names
-    keys to replace besides the increment's own.
+    empty increment changes nothing, but creates a table that isn't there yet.
     """
     part, _ = _grain(grain)
     finish_merges(spark, path)
     inc = stage(with_month(increment.select(*columns), date_col, grain), "increment")
-    drop = inc if replace_keys is None else stage(with_month(replace_keys, date_col, grain).select(
-        *key, part).unionByName(inc.select(*key, part)), "replaced-keys")
-    touched = [r[0] for r in drop.select(part).distinct().collect()]
-    if not touched:
-        return
-    merged = inc
-    if files.has_data(spark, path):
-        kept = anti_by_key(in_partitions(spark.read.parquet(path), part, touched), drop, key)
-        merged = kept.select(*columns, part).unionByName(inc)
-    staging = f"{path.rstrip('/')}_staging/{files.new_run_id()}"
-    write_monthly(merged.drop(part), staging, date_col, cluster_by, grain=grain, replace_all=True)
-    if any("=" in d for d in files.list_dirs(spark, staging)):
-        _swap_in(spark, staging, path, part)
-    files.delete_own(spark, staging)
+    if not files.has_data(spark, path):
+        return _publish(inc.drop(part), path, date_col, cluster_by, grain, whole=True)
+    touched = [r[0] for r in inc.select(part).distinct().collect()]
+    if touched:
+        kept = anti_by_key(in_partitions(spark.read.parquet(path), part, touched), inc, key)
+        _publish(kept.select(*columns).unionByName(inc.drop(part)), path, date_col, cluster_by, grain)
 
 
 def replace_days(spark: SparkSession, path: str, fresh: DataFrame, since: datetime.date | None,
@@ -130,26 +169,20 @@ def replace_days(spark: SparkSession, path: str, fresh: DataFrame, since: dateti
     ends empty. Stopped runs are completed as for ``merge_months``.
     """
     finish_merges(spark, path)
-    merged = stage(with_month(fresh.select(*columns), "observed_date"), "fresh-days")
-    touched = {r[0] for r in merged.select(MONTH_COLUMN).distinct().collect()}
-    if since is not None and files.has_data(spark, path):
-        stale = F.col("observed_date") >= F.lit(since)
-        if days is not None:
-            stale = stale & F.col("observed_date").isin(days)
-        old = spark.read.parquet(path).where(F.col(MONTH_COLUMN) >= F.lit(since.replace(day=1)))
-        touched |= {r[0] for r in old.where(stale).select(MONTH_COLUMN).distinct().collect()}
-        merged = in_partitions(old, MONTH_COLUMN, list(touched)).where(~stale).select(
-            *columns, MONTH_COLUMN).unionByName(merged)
-    if not touched:
-        return
-    staging = f"{path.rstrip('/')}_staging/{files.new_run_id()}"
-    write_monthly(merged.drop(MONTH_COLUMN), staging, "observed_date", cluster_by, replace_all=True)
-    filled = [d for d in files.list_dirs(spark, staging) if "=" in d]
-    if filled:
-        _swap_in(spark, staging, path, MONTH_COLUMN)
-    for folder in {f"{MONTH_COLUMN}={month}" for month in touched} - set(filled):
-        spark.createDataFrame([], merged.drop(MONTH_COLUMN).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-    files.delete_own(spark, staging)
+    fresh = stage(fresh.select(*columns), "fresh-days")
+    if since is None or not files.has_data(spark, path):
+        return _publish(fresh, path, "observed_date", cluster_by, whole=True)
+    month = F.trunc("observed_date", "month")
+    filled = {r[0] for r in fresh.select(month).distinct().collect()}
+    stale = F.col("observed_date") >= F.lit(since)
+    if days is not None:
+        stale = stale & F.col("observed_date").isin(days)
+    old = spark.read.parquet(path).where(F.col(MONTH_COLUMN) >= F.lit(since.replace(day=1)))
+    touched = filled | {r[0] for r in old.where(stale).select(month).distinct().collect()}
+    if touched:
+        carried = in_partitions(old, MONTH_COLUMN, list(touched)).where(~stale)
+        filled |= {r[0] for r in carried.select(month).distinct().collect()}
+        _publish(carried.select(*columns).unionByName(fresh), path, "observed_date", cluster_by, emptied=touched - filled)
 
 
 def merge_file_rows(spark: SparkSession, path: str, rows: DataFrame, columns: list[str], when_col: str) -> None:

@@ -23,19 +23,20 @@ HOURLY_PATH = r"HourlyData_(\d{10})\.dat$"
 SITE_PATH = r"(\d{8})/monitoring_site_locations\.dat$"
 
 # A field with the pipe before it: quoted from end to end, where pipes are text, or up to the next pipe.
-FIELD = r'\|("(?:[^"]|"")*+"(?=\||$)|[^|]*)'
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-DATE = r"^(\d{2})/(\d{2})/(\d{2}|\d{4})$"
-TIME = r"^(\d{2}):(\d{2})$"
+FIELD = r'\|("(?:[^"]|"")*+"(?=\||\z)|[^|]*)'
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+DATE = r"^(\d{2})/(\d{2})/(\d{2}|\d{4})\z"
+TIME = r"^(\d{2}):(\d{2})\z"
 
 HOURLY_FIELDS = ["obs_date", "obs_time", "site_id", "site_name", "gmt_offset", "parameter_name",
                  "reporting_units", "value", "data_source_agency"]
 
 
 def hourly_files(landing: DataFrame) -> DataFrame:
+    stamp = F.regexp_extract("path", HOURLY_PATH, 1)
+    year, month, day, hour = (F.substring(stamp, at, n).try_cast("int") for at, n in ((1, 4), (5, 2), (7, 2), (9, 2)))
     return landing.where(F.col("path").rlike(HOURLY_PATH)).withColumn(
-        "file_hour", F.try_to_timestamp(F.regexp_extract("path", HOURLY_PATH, 1),
-                                        F.lit("yyyyMMddHH")).cast("timestamp_ntz"))
+        "file_hour", F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0)))
 
 
 def site_files(landing: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def file_lines(files: DataFrame, drop_invalid_bytes: bool, keep: list[str]) -> D
                                F.posexplode("_lines").alias("_pos", "line"))
     lines = exploded.select(
         *keep, (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
         ((F.col("_pos") < F.col("_n") - 1) | F.col("_ends_lf")).alias("complete"))
     return lines.where(F.length("line") > 0)
 
@@ -80,7 +81,7 @@ def split_fields(line: Column) -> Column:
 
     def unquote(f):
         inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
-        v = F.when(f.rlike(r'^".*"$') & (F.length(f) >= 2), inner).otherwise(f)
+        v = F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2), inner).otherwise(f)
         return F.when(v.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(v)
     return F.transform(raw, unquote)
 

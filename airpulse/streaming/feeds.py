@@ -38,6 +38,8 @@ def _run(spark: SparkSession, landing_path: str, out_dir: str, parse: Callable[[
          .option("checkpointLocation", f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).foreachBatch(load).start())
     q.awaitTermination()
+    if not files.has_data(spark, raw_path):  # nothing has landed yet: the table is there, without rows
+        load(spark.createDataFrame([], schemas.LANDING_SCHEMA), 0)
     return spark.read.parquet(raw_path).select("file_id", "line_no", *columns)
 
 

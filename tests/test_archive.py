@@ -55,3 +55,14 @@ def test_mapping_csv(spark, scratch):
         assert {tuple(r) for r in got.collect()} == want and got.count() == 3
     checks = spark.read.parquet(f"{scratch}/site_mapping_checks")
     assert checks.where("check = 'unique' AND failures > 0").count() == 1
+
+
+def test_archive_without_valid_rows(spark, scratch):
+    # A made-up error page, archived in place of the data.
+    for name in ("HourlyData_2024040901.dat", "monitoring_site_locations.dat"):
+        path = f"{scratch}/in/airfeed/r000/2024/20240409/{name}.gzip"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wb") as f:
+            f.write(b"<html>404</html>")
+    assert ingest.load_hourly_archive(spark, f"{scratch}/in", f"{scratch}/hourly").count() == 0
+    assert ingest.load_site_archive(spark, f"{scratch}/in", f"{scratch}/sites").count() == 0

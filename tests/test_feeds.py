@@ -35,6 +35,36 @@ def test_hourly_lines(spark):
     assert (out[2].status, out[2].rows_loaded, out[2].rows_rejected) == ("failed", 0, 0)
 
 
+def test_line_ends_inside_fields_are_text(spark):
+    # Made-up names that hold or end in characters which some tools take for line ends.
+    names = ["a\u0085b", "\u2028", "x\u2029", "tab\x0b\x0c"]
+    body = "".join(f'04/01/24|13:00|{i}|"{name}"|-7|OZONE|PPB|{i}|Agency\n' for i, name in enumerate(names))
+    body += "04/01/24|13:00|8|Hill|-7|OZONE|PPB|8|Two\r\r\n" + "04/01/24|13:00\u0085|9|Hill|-7|OZONE|PPB|9|A\n"
+    body += "04/01/24|13:00|10|Hill|-7|OZONE|PPB|10\u2028|A\n"
+    land = _landing(spark, [("airfeed/r000/2024/20240401/HourlyData_2024040113.dat", body.encode())])
+    rows = {r.site_id: r for r in feeds.hourly_rows(land).collect()}
+    assert [rows[str(i)].site_name for i in range(4)] == names
+    assert rows["8"].data_source_agency == "Two\r" and set(rows) == {"0", "1", "2", "3", "8"}
+
+
+def test_nothing_fit_to_load_gives_empty_tables(spark, scratch):
+    from airpulse import schemas
+    from airpulse.plans import ingest
+    from airpulse.streaming.feeds import ingest_hourly_stream, ingest_site_stream
+    folder = "airfeed/r000/2024/20240401"
+    pages = _landing(spark, [(f"{folder}/HourlyData_2024040113.dat", b"<html>404</html>\n"),
+                             (f"{folder}/monitoring_site_locations.dat", b"")])
+    pages.write.parquet(f"{scratch}/raw/landing_files.parquet")
+    spark.createDataFrame([], schemas.LANDING_SCHEMA).write.parquet(f"{scratch}/none/landing_files.parquet")
+    for base, statuses in (("raw", 1), ("none", 0)):
+        for name, load, stream in (("hourly", ingest.ingest_hourly_files, ingest_hourly_stream),
+                                   ("site", ingest.ingest_site_files, ingest_site_stream)):
+            outcomes = [load(spark, f"{scratch}/{base}", f"{scratch}/{base}-{name}") for _ in range(2)]
+            assert [o.where("status = 'failed'").count() for o in outcomes] == [statuses] * 2
+            assert spark.read.parquet(f"{scratch}/{base}-{name}/raw").count() == 0
+            assert stream(spark, f"{scratch}/{base}/landing_files.parquet", f"{scratch}/{base}-{name}-stream").count() == 0
+
+
 def test_site_lines_drop_bad_bytes(spark):
     line = (b'000000042|OZONE|0042|Caf\xe9 Road|Active|EX1|Example Agency|R8|40.0|-105.0|1600|-7|US|||'
             b'10001| Metro 1 |08|CO|08001|EXAMPLE|\n')

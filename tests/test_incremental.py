@@ -3,6 +3,7 @@ equals a full build, and the history merge equals a full history build."""
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from airpulse import schemas
@@ -89,14 +90,14 @@ def test_full_build_replaces_stale_months(spark, scratch):
 
 
 def test_site_snapshot_refresh_adds_landed_days(spark, scratch):
-    from airpulse.sinks.tables import write_monthly
+    from airpulse.sinks.tables import replace_table
     from airpulse.sources import feeds
     base = data_dir("sf0.01")
     raw = tables.site_snapshots(spark, base)
     landed = feeds.site_rows(tables.landing_files(spark, base)).select(*schemas.SITE_SNAPSHOTS_COLUMNS)
     source = raw.unionByName(landed)
     target = f"{scratch}/sites"
-    write_monthly(Models(spark, readings=None, site_snapshots=raw).clean_site_snapshots, target,
+    replace_table(Models(spark, readings=None, site_snapshots=raw).clean_site_snapshots, target,
                   "observed_date", incremental.SITES_CLUSTER)
     out = incremental.refresh_clean_site_snapshots(spark, target, source)
     want = Models(spark, site_snapshots=source).clean_site_snapshots
@@ -211,3 +212,54 @@ def test_drift_names_missing_extra_and_changed_keys(spark):
     assert got == {("missing", rows[0].site_id, rows[0].observed_at, None, rows[0].observed_value),
                    ("changed", rows[1].site_id, rows[1].observed_at, 1234.5, rows[1].observed_value),
                    ("extra", None, rows[3].observed_at, rows[3].observed_value, None)}
+
+
+def _stop_in_swap(monkeypatch, run):
+    """Run a job that stops when it would swap its staged partitions in."""
+    from airpulse.sinks import tables as sink
+
+    def stop(*_):
+        raise RuntimeError("stopped before the swap")
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "_swap_in", stop)
+        with pytest.raises(RuntimeError):
+            run()
+
+
+def test_full_build_voids_a_stopped_merge(spark, scratch, monkeypatch):
+    from airpulse.sinks.tables import replace_table
+    raw = tables.readings(spark, data_dir("sf0.001")).where("observed_at < '2024-01-10'")
+    target = f"{scratch}/clean"
+    incremental.refresh_clean_readings(spark, target, raw.where("observed_at < '2024-01-05'"))
+    _stop_in_swap(monkeypatch, lambda: incremental.refresh_clean_readings(spark, target, raw))
+    # The rebuild has other values, made up here; the stopped merge must not bring the old ones back.
+    rebuilt = Models(spark, readings=raw.withColumn("value", F.col("value") + 50)).clean_readings
+    replace_table(rebuilt, target, "observed_at", incremental.READINGS_CLUSTER)
+    _same(incremental.refresh_clean_readings(spark, target, raw.limit(0)), rebuilt)
+
+
+def test_stopped_full_build_is_completed(spark, scratch, monkeypatch):
+    from airpulse.sinks.tables import replace_table
+    raw = tables.readings(spark, data_dir("sf0.001")).where("observed_at < '2024-01-10'")
+    target = f"{scratch}/clean"
+    old = Models(spark, readings=raw.where("observed_at < '2024-01-05'")).clean_readings
+    replace_table(old, target, "observed_at", incremental.READINGS_CLUSTER)
+    full = Models(spark, readings=raw).clean_readings
+    _stop_in_swap(monkeypatch, lambda: replace_table(full, target, "observed_at", incremental.READINGS_CLUSTER))
+    _same(spark.read.parquet(target), old)
+    _same(incremental.refresh_clean_readings(spark, target, raw), full)
+
+
+def test_first_runs_without_rows_leave_empty_tables(spark, scratch):
+    base = data_dir("sf0.001")
+    raw, sites = tables.readings(spark, base), tables.site_snapshots(spark, base)
+    m = Models(spark, base)
+    for _ in range(2):
+        clean = incremental.refresh_clean_readings(spark, f"{scratch}/clean", raw.limit(0))
+        facts = incremental.refresh_site_hours(spark, f"{scratch}/hours", clean, m.site_dimension)
+        days = incremental.refresh_metro_days(spark, f"{scratch}/days", facts, m.metro_dimension)
+        snapshots = incremental.refresh_clean_site_snapshots(spark, f"{scratch}/sites", sites.limit(0))
+        backfilled = incremental.backfill_clean_readings(spark, raw.limit(0), f"{scratch}/backfill")
+        assert [t.count() for t in (clean, facts, days, snapshots, backfilled)] == [0] * 5
+    later = raw.where("observed_at < '2024-01-02'")
+    _same(incremental.refresh_clean_readings(spark, f"{scratch}/clean", later), Models(spark, readings=later).clean_readings)
