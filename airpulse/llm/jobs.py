@@ -10,7 +10,9 @@ from airpulse.llm.exact_dedup import exact_duplicates
 from airpulse.llm.mixing import mix_sources
 from airpulse.llm.near_dedup import near_duplicates
 from airpulse.llm.packing import pack_documents
+from airpulse.llm.periodic import periodic_runs
 from airpulse.llm.private_data import KINDS, PATTERNS, joined_spans, private_spans
+from airpulse.llm.quality import learn_quality, score_quality
 from airpulse.llm.toxicity import score_toxicity
 from airpulse.llm.vectors import similar_vectors
 from airpulse.llm.word_repeats import remove_repeated_words
@@ -57,6 +59,15 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document; a third of the labels is held out to judge the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _table(spark, base_dir, "documents")
+    scores = score_quality(docs, learn_quality(docs, _table(spark, base_dir, "labels"), ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+                         (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
 def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left without the 100-byte strings that occur earlier."""
     return remove_repeated_bytes(_table(spark, base_dir, "documents"), with_kept=False)
@@ -70,3 +81,16 @@ def repeated_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many near neighbours each embedding has, and which of each group stays."""
     return similar_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def periodic_digest(docs: DataFrame) -> DataFrame:
+    """How many runs each text holds, the longest of them, and digests of all and of the text without them."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(F.col("longest.length") * -1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
