@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airpulse import schemas
@@ -77,29 +77,39 @@ def metro_bad_air_hours(facts: DataFrame, metro_dim: DataFrame | None,
         "number_of_sites", "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold")
 
 
+def _mean(values: Column) -> Column:
+    """The mean of an array's values, NULLs left out."""
+    known = F.filter(values, lambda x: x.isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda total, x: total + x) / F.size(known))
+
+
 def metro_days(facts: DataFrame, metro_dim: DataFrame,
                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The metro-day mart: day figures, the hourly profile in time order, every site
     entry and reading of the day, and the metro's name, centroid and elevation."""
     t = F.lit(float(threshold))
-    hourly = (metro_site_hours(facts)
-              .groupBy("msa_code", "observed_at", "observed_date")
-              .agg(F.avg("observed_aqi").alias("mean_observed_aqi"),
-                   F.max("observed_aqi").alias("max_observed_aqi"),
-                   F.count(F.lit(1)).alias("number_of_sites"),
-                   F.collect_list("site_data").alias("sites"),
-                   F.flatten(F.collect_list("observations")).alias("observations")))
-    hour_entry = F.struct(F.hour("observed_at").cast("long").alias("hour_of_day"),
-                          F.col("mean_observed_aqi"), F.col("max_observed_aqi"))
-    daily = (hourly.groupBy("msa_code", "observed_date")
-             .agg(F.avg("mean_observed_aqi").alias("mean_observed_aqi"),
-                  F.max("max_observed_aqi").alias("max_observed_aqi"),
-                  F.sort_array(F.collect_list(hour_entry)).alias("hourly_observed_aqis"),
-                  F.max("number_of_sites").alias("number_of_sites"),
-                  F.sort_array(F.flatten(F.collect_list("sites"))).alias("sites"),
-                  F.sort_array(F.flatten(F.collect_list("observations"))).alias("observations"),
-                  F.count_if(F.col("mean_observed_aqi") > t).alias("hours_mean_above_aqi_threshold"),
-                  F.count_if(F.col("max_observed_aqi") > t).alias("hours_max_above_aqi_threshold")))
+    days = (metro_site_hours(facts)
+            .groupBy("msa_code", "observed_date")
+            .agg(F.collect_list(F.struct("observed_at", "observed_aqi")).alias("site_aqis"),
+                 F.sort_array(F.collect_list("site_data")).alias("sites"),
+                 F.sort_array(F.flatten(F.collect_list("observations"))).alias("observations")))
+
+    # The day's few hours are told apart within its row, so that the nested readings move only once.
+    def of_hour(hour: Column) -> Column:
+        return F.filter("site_aqis", lambda x: x["observed_at"] == hour)
+
+    def entry(rows: Column) -> Column:
+        aqis = F.transform(rows, lambda x: x["observed_aqi"])
+        return F.struct(F.hour(rows[0]["observed_at"]).cast("long").alias("hour_of_day"), _mean(aqis).alias("mean_observed_aqi"),
+                        F.array_max(aqis).alias("max_observed_aqi"), F.size(rows).cast("long").alias("number_of_sites"))
+    hours = F.array_distinct(F.transform("site_aqis", lambda x: x["observed_at"]))
+    hourly = days.withColumn("hours", F.sort_array(F.transform(F.transform(hours, of_hour), entry)))
+    above = lambda c: F.size(F.filter("hours", lambda h: F.coalesce(h[c] > t, F.lit(False)))).cast("long")
+    daily = hourly.select(
+        "msa_code", "observed_date", "sites", "observations", _mean(F.col("hours.mean_observed_aqi")).alias("mean_observed_aqi"),
+        F.array_max("hours.max_observed_aqi").alias("max_observed_aqi"), F.array_max("hours.number_of_sites").alias("number_of_sites"),
+        F.transform("hours", lambda h: h.dropFields("number_of_sites")).alias("hourly_observed_aqis"),
+        above("mean_observed_aqi").alias("hours_mean_above_aqi_threshold"), above("max_observed_aqi").alias("hours_max_above_aqi_threshold"))
     joined = daily.join(metro_dim, "msa_code", "inner")
     return joined.select(
         surrogate_key(F.col("msa_name"), F.col("observed_date").cast("string")).alias("id"),

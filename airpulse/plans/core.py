@@ -18,6 +18,7 @@ from airpulse.operators import cleaning, quality, rollups
 from airpulse.plans.models import Models
 from airpulse.session import work_path
 from airpulse.sinks import versioned
+from airpulse.sinks.staged import stage
 from airpulse.sinks.tables import read_monthly, replace_table, write_clustered
 from airpulse.sources import tables
 from airpulse.sources.seed import read_mapping_csv
@@ -131,19 +132,16 @@ def flagship(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """All 46 declared checks over the seven model tables, written as a check table.
 
+    The clean tables and the site records are written first, so every raw table is read once.
     Failing checks are reported, never raised, so the run always completes."""
-    m = Models(spark, base_dir)
-    report = quality.run_checks({
-        "clean_readings": m.clean_readings,
-        "clean_site_snapshots": m.clean_site_snapshots,
-        "site_mapping": m.site_mapping,
-        "site_dimension": m.site_dimension,
-        "metro_dimension": m.metro_dimension,
-        "site_hours": m.site_hours,
-        "metro_days": m.metro_days,
-    }, quality.DECLARED_CHECKS)
+    built: dict[str, DataFrame] = {}
+    for name in ("clean_readings", "clean_site_snapshots", "site_dimension"):
+        built[name] = stage(getattr(Models(spark, base_dir, prebuilt=built), name), name)
+    m = Models(spark, base_dir, prebuilt=built)
+    checked = {name: getattr(m, name) for name in ("clean_readings", "clean_site_snapshots", "site_mapping", "site_dimension",
+                                                   "metro_dimension", "site_hours", "metro_days")}
     path = output_dir(spark, out_path, "quality_report", base_dir)
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    quality.run_checks(checked, quality.DECLARED_CHECKS).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("table_name", "check", "column_name",
                                            F.col("failures").cast("long").alias("failures"))
 

@@ -102,4 +102,6 @@ class Models:
 
     @cached_property
     def metro_days(self) -> DataFrame:
+        if "metro_days" in self._prebuilt:
+            return self._prebuilt["metro_days"]
         return rollups.metro_days(self.site_hours, self.metro_dimension, self.threshold)

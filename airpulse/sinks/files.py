@@ -67,11 +67,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target))
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
