@@ -7,7 +7,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +24,16 @@ CACHED_WORDS = 1_500_000
 ODD_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to the vocabulary
 
 
+class _Known(dict):
+    """Ids of words; a word not known yet gets room that is filled later."""
+
+    def __init__(self) -> None:
+        self.room: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        return self.room.setdefault(word, bytearray())
+
+
 class WordTokenizer:
     """Token ids of texts, with the ids of each word remembered.
 
@@ -37,7 +47,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -59,7 +69,7 @@ class WordTokenizer:
                 self.known[word] = data[start:end]
                 start = end
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         split, letters, others = {}, set(), []
         for word in words:
             core = word[:-1] if word[-1] in ",.;:!?" else word
@@ -81,8 +91,12 @@ class WordTokenizer:
                  for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._learn(set().union(*texts).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        found = [list(map(self.known.__getitem__, text)) for text in texts]
+        new, self.known.room = self.known.room, {}
+        self._learn(new)
+        for word, room in new.items():
+            room += self.known[word]
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(1)

@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions on small made-up texts, odd rows included."""
 
 import hashlib
+import os
 import random
 import re
 import string
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -184,6 +186,22 @@ def test_packing_is_gapless(docs):
         assert end <= 64
 
 
+def test_token_ids_equal_the_plain_tokenizer(spark):
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(8)
+    # Made-up odd texts: other scripts, signs inside words, odd white space, broken pieces, one very long text.
+    parts = ["Straße", "naïve,", "naïve", "İstanbul", "ΣΑΣ", "don't", "a\u00a0b", "x\x1cy", "\u2028", "漢字かな", "🙂🙂", "e\u0301", "...", "1,000.5",
+             "UPPER!", "lower?", "\x00", "\t\n", "</w>", "w" * 300, "\u200bzero"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(60)] + ["", None, " ", " ".join(rng.choices(parts, k=5000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {}
+    for r in pack_documents(docs, with_ids=True).orderBy("doc_id", "piece").collect():
+        assert r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        got.setdefault(r.doc_id, []).extend(r.ids)
+    assert got == {i: [*plain.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((60, 16))
