@@ -7,8 +7,9 @@ times its size, so windows travel in runs:
 1. The k-gram with the smallest hash in a window is its anchor. Neighbouring windows mostly share
    an anchor and form a run; equal windows have equal anchors, at the same distance.
 2. Runs meet by anchor. A run whose whole text also occurs earlier is repeated altogether. A run
-   whose anchor occurs nowhere else holds no repeated window. Only what is left, the edges of
-   repeated passages, is compared window by window.
+   whose anchor occurs nowhere else holds no repeated window.
+3. Only what is left, the edges of repeated passages, is compared window by window. These runs meet
+   by anchor again, now with their symbols, and are unfolded into windows where they meet.
 
 Within a task's share of text, repeats are settled at once, so a passage that very many documents
 hold sends a few rows from each share, not one from each document.
@@ -32,7 +33,9 @@ ASK, REPEATED, COMPARE = 0, 1, 2
 PLACE_BITS = np.uint64(31)
 PLACE = np.uint64((1 << 31) - 1)
 NO_ID = (1 << 63) - 1
+SLICE = 4_000
 ROWS = "anchor long, text_key long, doc_id long, start long, n long, state int"
+EDGES = "anchor long, doc_id long, start long, n long, symbols binary"
 SPANS = "doc_id long, start long, n long, state int"
 
 
@@ -131,26 +134,71 @@ def _decide(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.Record
                                       "state": np.where(later, REPEATED, COMPARE).astype("i4")})
 
 
-def _send_windows(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.RecordBatch]:
+def _send_edges(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.RecordBatch]:
+    """Runs of the windows that are still to compare, each with its symbols."""
     for batch in batches:
         doc, spans = batch["doc_id"].to_numpy(), batch["spans"].to_pylist()
         for at, data, starts in chunks(batch["text"]):
             symbols, starts, *_ = w.symbols(data, starts)
-            hashes, found = Stretches(symbols), []
+            edges = []
             for i in range(len(starts) - 1):
                 x = np.frombuffer(spans[at + i], "<i8").reshape(-1, 3)
-                x = x[x[:, 2] == COMPARE]
-                place = np.repeat(x[:, 0] - (np.cumsum(x[:, 1]) - x[:, 1]), x[:, 1]) + np.arange(x[:, 1].sum())
-                place = place[place + w.length <= starts[i + 1] - starts[i]]
-                found.append(np.stack([np.full(len(place), doc[at + i]), place, place + starts[i]]))
-            owner, start, place = np.concatenate(found, 1)
-            key = hashes.hash(place, place + w.length)
-            yield _rows(key, np.zeros_like(key), owner, start, np.ones(len(key), np.int64), w)
-
-
-def _by_document(spans: DataFrame, state: str) -> DataFrame:
+                edges += [(doc[at + i], start, starts[i] + start, min(n + w.length - 1, starts[i + 1] - starts[i] - start))
+                          for start, n, _ in x.tolist()]
+            owner, place, first, n = np.array(edges, np.int64).reshape(-1, 4).T
+            cuts = np.concatenate([[0], np.cumsum(n)])
+            taken = np.repeat(first - cuts[:-1], n) + np.arange(cuts[-1])
+            start, count, anchor, text_key = _runs(Stretches(symbols[taken]), cuts, w)
+            edge = np.searchsorted(cuts, start, "right") - 1
+            owner, place = owner[edge], place[edge] + start - cuts[edge]
+            order, later, _ = _settle(anchor, text_key, owner, place, w)
+            sent = (symbols if w.of_words else data)[taken]
+            texts = [b"" if done else sent[x:y].tobytes() for x, y, done in zip(
+                start[order].tolist(), (start + count + w.length - 1)[order].tolist(), later.tolist())]
+            yield pa.RecordBatch.from_pydict({
+                "anchor": anchor[order].view("i8"), "doc_id": owner[order], "start": place[order], "n": count[order],
+                "symbols": pa.array(texts, pa.binary())})
+
+
+def _compare(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.RecordBatch]:
+    """The windows that repeat an earlier one, among runs in the order of anchor, document and start.
+
+    A few thousand runs are unfolded at a time. Of an anchor that goes on in the next ones, the first
+    window of each kind is remembered.
+    """
+    known, last = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)), None
+    for batch in batches:
+        for part in (batch.slice(at, SLICE) for at in range(0, batch.num_rows, SLICE)):
+            anchor, doc, start, n = (part[c].to_numpy() for c in ("anchor", "doc_id", "start", "n"))
+            texts = part["symbols"].to_pylist()
+            done = np.array([not text for text in texts])
+            n_sent = np.where(done, 0, n)
+            raw = np.frombuffer(b"".join(texts), np.uint64 if w.of_words else np.uint8)
+            begin = np.concatenate([[0], np.cumsum(np.where(done, 0, n + w.length - 1))])[:-1]
+            inner = np.arange(n_sent.sum()) - np.repeat(np.cumsum(n_sent) - n_sent, n_sent)
+            place = np.repeat(begin, n_sent) + inner
+            key = Stretches(raw if w.of_words else SYMBOLS[raw]).hash(place, place + w.length)
+            owner, at = np.repeat(doc, n_sent), np.repeat(start, n_sent) + inner
+            if anchor[0] != last:
+                known = tuple(x[:0] for x in known)
+            key, owner, at = (np.concatenate(x) for x in zip(known, (key, owner, at)))
+            order, later, _ = _settle(key, np.zeros_like(key), owner, at, w)
+            new = order >= len(known[0])
+            repeated = order[later & new]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": np.concatenate([owner[repeated], doc[done]]), "start": np.concatenate([at[repeated], start[done]]),
+                "n": np.concatenate([np.ones(len(repeated), np.int64), n[done]]),
+                "state": np.full(len(repeated) + int(done.sum()), REPEATED, "i4")})
+            last = anchor[-1]
+            heads = order[np.r_[True, np.diff(key[order]) != 0]] if len(order) else order
+            of_last = np.concatenate([np.full(len(known[0]), anchor[0] == last), np.repeat(anchor == last, n_sent)])
+            heads = heads[of_last[heads]]
+            known = key[heads], owner[heads], at[heads]
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
     """Each document's spans as packed triples (start, number of windows, state)."""
-    return spans.where(state).repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(
+    return spans.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(
         _packed, "doc_id long, spans binary")
 
 
@@ -179,30 +227,21 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 Remove = Callable[[bytes, np.ndarray, np.ndarray, np.ndarray], tuple]
 
 
-def _finish(batches: Iterator[pa.RecordBatch], w: Windows, remove: Remove, schema: pa.Schema, last: bool
-            ) -> Iterator[pa.RecordBatch]:
-    """Cut the repeated spans out of the texts; those with spans still to compare go on with their text."""
-    fields = len(schema) - (1 if last else 3)
+def _finish(batches: Iterator[pa.RecordBatch], w: Windows, remove: Remove, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Cut the repeated spans out of the texts."""
     for batch in batches:
-        doc = batch["doc_id"].to_pylist()
-        packed = [b"".join(x or b"" for x in row) for row in zip(*(batch[c].to_pylist() for c in batch.schema.names if c.startswith("spans")))]
+        doc, packed = batch["doc_id"].to_pylist(), batch["spans"].to_pylist()
         for at, data, starts in chunks(batch["text"]):
             _, first, begin, end = w.symbols(data, starts) if w.of_words else (None, starts, starts, starts)
             rows = []
             for i in range(len(starts) - 1):
-                x = np.frombuffer(packed[at + i], "<i8").reshape(-1, 3)
-                text = data[starts[i]:starts[i + 1]].tobytes()
-                if not last and (x[:, 2] == COMPARE).any():
-                    rows.append((doc[at + i], *[None] * fields, text.decode(), packed[at + i]))
-                    continue
-                x, n = x[x[:, 2] == REPEATED], first[i + 1] - first[i]
+                x, n = np.frombuffer(packed[at + i] or b"", "<i8").reshape(-1, 3), first[i + 1] - first[i]
                 edge = np.zeros(n + 1, np.int64)
                 np.add.at(edge, np.minimum(x[:, 0], n), 1)
                 np.add.at(edge, np.minimum(x[:, 0] + x[:, 1] + w.length - 1, n), -1)
-                gone = np.cumsum(edge[:-1]) > 0
-                own = slice(first[i], first[i + 1])
-                found = remove(text, gone, begin[own] - starts[i], end[own] - starts[i])
-                rows.append((doc[at + i], *found[:fields], None, None)[:len(schema)])
+                gone, own = np.cumsum(edge[:-1]) > 0, slice(first[i], first[i + 1])
+                text = data[starts[i]:starts[i + 1]].tobytes()
+                rows.append((doc[at + i], *remove(text, gone, begin[own] - starts[i], end[own] - starts[i]))[:len(schema)])
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
@@ -215,18 +254,13 @@ def without_repeats(docs: DataFrame, w: Windows, remove: Remove, result: pa.Sche
     taken for equal texts. ``result`` may leave out the last values that ``remove`` returns.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    decide = partial(_decide, w=w)
-    runs = stage(docs.mapInArrow(partial(_send_runs, w=w), ROWS).repartition("anchor").mapInArrow(decide, SPANS), "repeated-runs")
-    waiting = pa.schema([*result, ("text", pa.string()), ("spans", pa.binary())])
+    runs = stage(docs.mapInArrow(partial(_send_runs, w=w), ROWS).repartition("anchor").mapInArrow(partial(_decide, w=w), SPANS),
+                 "repeated-runs")
+    edges = docs.join(_by_document(runs.where(f"state = {COMPARE}")), "doc_id").mapInArrow(partial(_send_edges, w=w), EDGES)
+    same = stage(edges.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
+        partial(_compare, w=w), SPANS), "repeated-windows")
+    repeated = _by_document(runs.where(f"state = {REPEATED}").unionByName(same))
     types = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
-    ddl = lambda schema: ", ".join(f"{f.name} {types[f.type]}" for f in schema)
-    first = stage(docs.join(_by_document(runs, "true"), "doc_id", "left").mapInArrow(
-        partial(_finish, w=w, remove=remove, schema=waiting, last=False), ddl(waiting)), "texts-to-compare")
-    open_texts = first.where("spans IS NOT NULL").select("doc_id", "text", "spans")
-    same = stage(open_texts.mapInArrow(partial(_send_windows, w=w), ROWS).repartition("anchor").mapInArrow(decide, SPANS),
-                 "repeated-windows")
-    more = _by_document(same, f"state = {REPEATED}").withColumnRenamed("spans", "spans_by_window")
-    second = open_texts.join(more, "doc_id", "left").mapInArrow(
-        partial(_finish, w=w, remove=remove, schema=result, last=True), ddl(result))
-    done = first.where("spans IS NULL").select(*result.names).unionByName(second)
-    return done.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    return docs.join(repeated, "doc_id", "left").mapInArrow(
+        partial(_finish, w=w, remove=remove, schema=result), ", ".join(f"{f.name} {types[f.type]}" for f in result)
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
