@@ -30,7 +30,7 @@ def poisson_steps(rate: float) -> list[float]:
 
 def _with_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rates in batches:
-        yield rates.assign(_steps=[poisson_steps(r) for r in rates["_rate"]])
+        yield rates.assign(steps=[poisson_steps(r) for r in rates["rate"]])
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7,
@@ -49,25 +49,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     count as one character; rows repeated under one doc_id are drawn alike.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    sizes = docs.groupBy(source.alias("_source")).agg(
-        F.sum(F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1))).cast("double").alias("_size"))
+    sizes = stage(docs.groupBy(source.alias("source")).agg(
+        F.sum(F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1))).cast("double").alias("size")), "source-sizes")
     if weights is None:
-        wanted = sizes.withColumn("_weight", F.pow("_size", F.lit(flatten)))
+        wanted = sizes.withColumn("weight", F.pow("size", F.lit(flatten)))
     else:
         named = docs.sparkSession.createDataFrame(
-            [("=" + k, float(v)) for k, v in weights.items()], "_source string, _weight double")
-        wanted = sizes.join(named, "_source")
-    wanted = stage(wanted, "source-sizes")
-    total = wanted.agg(F.sum("_weight")).first()[0] or 1.0
-    chars = stage(sizes, "all-sizes").agg(F.sum("_size")).first()[0] or 0.0
-    rates = wanted.select("_source", (F.col("_weight") * (epochs * chars / total) / F.col("_size")).alias("_rate"))
-    steps = stage(rates.mapInPandas(_with_steps, "_source string, _rate double, _steps array<double>"),
-                  "source-rates").drop("_rate")
-    drawn = docs.withColumn("_source", source).join(steps, "_source").withColumn(
-        "_u", _uniform(F.col("doc_id"), F.lit(seed)))
-    copies = F.size(F.filter("_steps", lambda step: step <= F.col("_u")))
-    place = F.xxhash64(F.col("doc_id"), F.col("_copy"), F.lit(seed + 1))
-    return (drawn.withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+            [("=" + k, float(v)) for k, v in weights.items()], "source string, weight double")
+        wanted = sizes.join(named, "source")
+    total = wanted.agg(F.sum("weight")).first()[0] or 1.0
+    chars = sizes.agg(F.sum("size")).first()[0] or 0.0
+    rates = wanted.select("source", (F.col("weight") * (epochs * chars / total) / F.col("size")).alias("rate"))
+    steps = stage(rates.mapInPandas(_with_steps, "source string, rate double, steps array<double>"), "source-rates").drop("rate")
+    # The documents travel as one column, so that theirs may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), source.alias("source"),
+                       _uniform(F.col("doc_id"), F.lit(seed)).alias("drawn"))
+    copies = F.size(F.filter("steps", lambda step: step <= F.col("drawn")))
+    place = F.xxhash64(F.col("row.doc_id"), F.col("copy"), F.lit(seed + 1))
+    return (rows.join(steps, "source").withColumn("copies", copies).where("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*"))

@@ -176,21 +176,24 @@ def _links_across(docs: DataFrame, members: DataFrame, least: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").dropDuplicates(["doc_id"])
     shingles = stage(texts.select("doc_id", "component", "n", "text").mapInArrow(
         _shingle_rows, "doc_id long, component long, n long, shingle long"), "open-shingles")
-    across = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"),
-                                             F.max("component").alias("high")).where("low <> high")
+    across = shingles.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("holders"), F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.count(F.lit(1)).alias("components")).where("components > 1")
     order = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    held = stage(shingles.join(across.select("shingle", "holders"), "shingle").select(
-        "doc_id", "component", "n", "shingle", F.row_number().over(order).cast("long").alias("rest")), "shared-shingles")
+    held = stage(shingles.join(across, "shingle").select(
+        "doc_id", "component", shingles["n"], "shingle", (F.col("component") == F.col("main")).alias("in_main"), F.row_number().over(order).cast("long").alias("rest")), "shared-shingles")
     # Of each pair, the smaller set needs more of its own shingles to be shared than the larger.
     smaller = held.where(F.col("rest") * (100 + least) >= F.col("n") * (2 * least))
     larger = held.where(F.col("rest") * 100 >= F.col("n") * least)
     parts = stage(smaller.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts")), "shingle-parts")
     columns = ("doc_id", "component", "n", "rest")
-    a = smaller.join(parts, "shingle").select("shingle", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"),
+    a = smaller.join(parts, "shingle").select("shingle", F.col("in_main").alias("in_main_a"), F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"),
                                               *[F.col(c).alias(f"{c}_a") for c in columns])
-    b = larger.join(parts, "shingle").select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+    b = larger.join(parts, "shingle").select("shingle", F.col("in_main").alias("in_main_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                                              *[F.col(c).alias(f"{c}_b") for c in columns])
-    pairs = stage(a.join(b, ["shingle", "part"]).where(
+    # The component with most holders of a shingle isn't paired with itself, however large it is.
+    meet = [a.where("not in_main_a").join(b, ["shingle", "part"]), a.where("in_main_a").join(b.where("not in_main_b"), ["shingle", "part"])]
+    pairs = stage(meet[0].unionByName(meet[1]).where(
         (F.col("component_a") != F.col("component_b"))
         & (F.struct("n_a", "doc_id_a") < F.struct(F.col("n_b").alias("n_a"), F.col("doc_id_b").alias("doc_id_a")))
         & (F.least("rest_a", "rest_b") * (100 + least) >= (F.col("n_a") + F.col("n_b")) * least)

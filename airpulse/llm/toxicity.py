@@ -28,7 +28,7 @@ _byte = np.arange(256)
 NOT_LETTER = ~((_byte >= 97) & (_byte <= 122) | (_byte >= 128))
 SIGN = np.isin(_byte, [ord(c) for c in DISGUISE])
 GAP = np.isin(_byte, [ord(c) for c in INNER_GAPS] + [0x09, 0x0A, 0x0D])
-SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+(])(?:[ .\-_*](?:[^\W_]|[@$!|+(])){2,}(?![^\W_])")
+SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+(])(?:[ .\-_*]{1,3}(?:[^\W_]|[@$!|+(])){2,}(?![^\W_])")
 
 
 def _codes(text: str) -> np.ndarray:
@@ -56,8 +56,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 class Restorer:
     """Reads disguised words as the plain words they most likely stand for.
 
-    Each sign offers the letters it may stand for, a letter repeated three times or more may be
-    meant once or twice, and single characters set apart may form one word. The best path through
+    Each sign offers the letters it may stand for, a repeated letter may be meant once or twice, and single characters set apart may form one word. The best path through
     this lattice under a character trigram model is found by Viterbi's algorithm.
     """
 
@@ -71,25 +70,31 @@ class Restorer:
 
     def _restore(self, word: str) -> str:
         word = word.lower()
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # Each path leads back to the one it continues, so that a word of any length is read in one go.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for run in re.finditer(r"(.)\1*", word, re.S):
             sign, n = run[1], len(run[0])
-            lengths = (n,) if n < 3 else (1, 2)
+            lengths = (1,) if n == 1 else (1, 2)
             letters = [(c, DISGUISE_COST) for c in DISGUISE.get(sign, "")] or ([(sign, 0.0)] if sign.isalpha() else [])
             if not letters:
                 continue
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for letter, extra in letters:
                 code = int(_codes(letter)[0])
                 for times in lengths:
-                    for (a, b), (cost, text) in paths.items():
+                    for (a, b), (cost, before) in paths.items():
                         for _ in range(times):
                             cost += self.cost[a, b, code] + extra
                             a, b = b, code
                         if cost < following.get((a, b), (np.inf,))[0]:
-                            following[a, b] = cost, text + letter * times
+                            following[a, b] = cost, (before, letter * times)
             paths = following
-        return min((cost + self.cost[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+        (a, b), (_, path) = min(paths.items(), key=lambda end: end[1][0] + self.cost[end[0][0], end[0][1], 0])
+        read = []
+        while path:
+            path, letters = path
+            read.append(letters)
+        return "".join(reversed(read))
 
 
 def _disguised(data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +107,7 @@ def _disguised(data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.
     mixed = np.flatnonzero(total[np.maximum(end - 1, begin)] > total[begin])
     single = np.zeros(len(data), bool)
     single[1:-1] = (letter | sign)[1:-1] & gap[:-2] & gap[2:]
-    apart = np.flatnonzero(single[:-2] & single[2:])
+    apart = np.concatenate([np.flatnonzero(single[:-step] & single[step:]) for step in (2, 3, 4)])
     return mixed, np.unique(np.searchsorted(starts, apart, "right") - 1)
 
 
@@ -225,12 +230,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     ``idiooot``) are read as the plain words they most likely stand for, under a character model
     counted over all texts and over the toxic words learned.
 
+    Documents labelled both 0 and 1 teach nothing.
+
     Returns one row per row of ``docs``: the columns in ``keep`` and ``toxicity`` from 0 to 1. Null and empty
     texts get the score of a text without any trait. Without labels of both kinds every text
     gets one score, near 0 or, if all are toxic, near 1.
     """
     chosen = F.lit(True) if learn_from is None else learn_from
-    marked = labels.where(F.col("toxic").isin(0, 1) & chosen).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    marked = labels.where(F.col("toxic").isin(0, 1) & chosen).groupBy("doc_id").agg(
+        F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most").drop("most")
     picked = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for kind, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
     sample = docs.select("doc_id", "text").join(stage(picked[0].unionByName(picked[1]), "labelled-sample"), "doc_id")

@@ -19,7 +19,7 @@ from airpulse.llm.near_dedup import near_duplicates
 from airpulse.llm.packing import complete_bins, pack_documents
 from airpulse.llm.private_data import joined_spans, label_reliability, private_spans
 from airpulse.llm.tool_calls import link_tool_calls
-from airpulse.llm.toxicity import score_toxicity
+from airpulse.llm.toxicity import LETTERS, Restorer, _trigrams, score_toxicity
 from airpulse.llm.vectors import similar_vectors
 from airpulse.llm.word_repeats import remove_repeated_words
 
@@ -85,6 +85,14 @@ def test_near_duplicates_in_a_large_family(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(6000)}
 
 
+def test_stray_text_beside_a_large_family(spark):
+    # Made-up near copies, and one text that shares much with all of them but is no near copy.
+    base = [f"t{k}" for k in range(100)]
+    rows = [(i, " ".join([*base, f"d{i}"])) for i in range(4000)] + [(9000, " ".join([*base[:80], *(f"s{k}" for k in range(12))]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: 0 for i in range(4000)} | {9000: 9000}
+
+
 def test_near_duplicates_of_very_long_texts(spark):
     # Made-up texts of three million numbers that differ in the last few; the third is another text.
     first = F.when(F.col("id") < 2, 0).otherwise(5_000_000)
@@ -151,6 +159,25 @@ def test_toxicity_of_disguised_words(spark):
     assert {r.toxicity < 0.5 for r in score_toxicity(docs, labels.where("toxic = 0")).collect()} == {True}
 
 
+def test_disguised_words_are_read():
+    # The character model knows a few made-up words.
+    known = "moron idiot stone river " * 50
+    restorer = Restorer(np.bincount(_trigrams(known), minlength=LETTERS ** 3) * 1e3)
+    assert [restorer.restore(w) for w in ("m00ron", "1d10t", "idiooooot", "st0ne")] == ["moron", "idiot", "idiot", "stone"]
+    assert len(restorer.restore("a1" * 100_000)) == 200_000
+
+
+def test_columns_with_any_name_pass_the_pipeline(spark):
+    # Columns named like those that the stages work with come back unchanged.
+    rows = [(i, f"some text number {i} " * 3, "web", "keep", f"s{i}", i, 0.5, "r") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, toxicity string, _source string, copies int, drawn double, row string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0)], "doc_id long, toxic int")
+    row = F.struct(*docs.columns).alias("row")
+    scored = score_toxicity(docs.select("doc_id", "text", row), labels, keep=["row"]).select("row.*")
+    mixed = mix_sources(scored, epochs=3)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() > 60
+
+
 def test_mixing_follows_weights(spark):
     steps = poisson_steps(2.5)
     assert abs(sum(1 - x for x in steps) - 2.5) < 1e-6
