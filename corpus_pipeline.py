@@ -25,7 +25,8 @@ def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5, judged by what the labelled ones teach."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    return score_toxicity(docs, labels, keep=docs.columns).where("toxicity < 0.5").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return score_toxicity(rows, labels, keep=["row"]).where("toxicity < 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each stage's rows are written before the next one starts."""
+    """Apply the stages to ``documents``; each stage's rows are written before the next one starts.
+
+    Returns the places of all pieces in sequences. Null and empty texts are kept as documents of their
+    own where no copy of them stays, repeated rows and ties are settled as each stage's operator says, further
+    columns are carried along unchanged, and an empty table gives no rows.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, apply in STAGES[:-1]:
         docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "-"))
