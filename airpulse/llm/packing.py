@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from airpulse.sinks.staged import stage
 
 END_ID = 1
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000  # about 200 bytes each, in every Python worker
 ODD_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to the vocabulary
 
 
