@@ -81,17 +81,16 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
     the manifest."""
     def run(batches):
         for pdf in batches:
-            rows = []
             for path, url in zip(pdf["path"], pdf["url"]):
                 status, code, body = _fetch_one(url, timeout, retries)
                 if status == "ok":
                     status = body_status(body)
                     if status != "ok":
                         body = None
-                rows.append((path, url, status, code, datetime.datetime.utcnow().replace(microsecond=0),
-                             len(body) if body is not None else 0, body))
-            yield pd.DataFrame(rows, columns=["path", "url", "fetch_status", "http_status",
-                                              "modified_at", "length", "content"])
+                at = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0, tzinfo=None)
+                # Each file is handed on at once, so that a task holds one body at a time.
+                yield pd.DataFrame([(path, url, status, code, at, len(body or b""), body)],
+                                   columns=["path", "url", "fetch_status", "http_status", "modified_at", "length", "content"])
     src = manifest.select("path", "url")
     src = src.repartition(tasks or manifest.sparkSession.sparkContext.defaultParallelism, "path")
     return src.mapInPandas(run, FETCH_SCHEMA)
