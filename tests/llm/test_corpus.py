@@ -243,6 +243,30 @@ def test_similar_vectors(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(60, 64))
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 64, 100])
+def test_similar_vectors_against_all_pairs(spark, size, monkeypatch):
+    """Clusters of all widths, crowded buckets, and ids that several vectors share."""
+    monkeypatch.setattr("airpulse.llm.vectors.BLOCK", 40)
+    rng = np.random.default_rng(size)
+    x = np.repeat(rng.standard_normal((40, size)), 10, 0)
+    x += rng.uniform(0, 0.6, (400, 1)) * rng.standard_normal((400, size))
+    ids = [int(i) // 2 * 2 if i % 50 == 1 else int(i) for i in rng.permutation(400)]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    rows = [(i, v.tolist()) for i, v in zip(ids, x)]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.9999).collect()
+    assert sorted((r.vec_id, r.n_links) for r in got) == sorted(zip(ids, near.sum(1).tolist()))
+    least = np.array(ids)
+    for _ in range(400):
+        least = np.minimum(least, np.where(near, least[None, :], 1000).min(1))
+    assert sorted((r.vec_id, r.component_id) for r in got) == sorted(zip(ids, least.tolist()))
+
+
+def test_similar_vectors_of_an_empty_table(spark):
+    assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_tool_calls(spark):
     # Made-up chat turns: a result logged before its call, a wrong argument, an unknown tool.
     rows = [(1, 1, "tool", "7", "a", None, None), (1, 2, "assistant", None, "a", "add", '{"y":2,"x":1}'),
