@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up texts, odd rows included."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -280,6 +281,58 @@ def test_tool_calls(spark):
     assert got[0].json == '{"arguments":{"x":1,"y":2},"call_id":"a","role":"assistant","tool":"add"}'
 
 
+def test_equal_numbers_are_written_alike(spark):
+    # Made-up arguments of one tool call each.
+    same = ['{"x":1}', '{"x":1.0}', '{"x":1e0}', '{"x": 10E-1}'], ['{"x":0.1}', '{"x":1e-1}', '{"x":0.10}'], ['{"x":-0}', '{"x":0.0}', '{"x":0}'], [
+        '{"x":[1e2,{"y":-2.50}]}', '{"x":[100,{"y":-25e-1}]}'], ['{"x":1e20}', '{"x":100000000000000000000}']
+    kept = ['{"x":12345678901234567890123}', r'{"x":"1.0, \" 1e0 \\"}', '{"x":"1.0","y":true}', r'{"1.0\\":[1.5,null,"\""]}', "{}"]
+    broken = ['{"x":01}', '{"x":1.}', '{"x":--1}', '{"x":"\x01"}', '{"x"', "", None]
+    texts = [t for group in same for t in group] + kept + broken
+    rows = [(i, 1, "assistant", None, "a", "f", t) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
+    tools = spark.createDataFrame([("f", "x", "number", True)], "tool string, parameter string, type string, required boolean")
+    got = {texts[r.conv_id]: r for r in link_tool_calls(messages, tools).collect()}
+    start = '{"arguments":'
+    for group in same:
+        assert len({got[t].json for t in group}) == 1
+    for t in kept:
+        assert got[t].json.startswith(start + t + ","), t
+    for t in broken:
+        assert got[t].problems == ["arguments are no JSON object"], t
+
+
+def test_tool_calls_against_a_plain_check(spark):
+    """Types, choices and ranges of many made-up arguments."""
+    rng = random.Random(5)
+    values = [None, True, 3, 3.0, 3.5, -8, 99, "red", "blue", "3", [1], {"a": 1}]
+    schema = {"n": ("integer", True, None, 0.0, 10.0), "c": ("string", False, ["red", "3"], None, None), "f": ("number", False, None, None, 50.0),
+              "b": ("boolean", False, None, None, None), "o": ("object", False, None, None, None), "l": ("array", False, None, None, None)}
+    fits = {"integer": lambda v: isinstance(v, (int, float)) and v == int(v), "number": lambda v: isinstance(v, (int, float)),
+            "string": lambda v: isinstance(v, str), "object": lambda v: isinstance(v, dict), "array": lambda v: isinstance(v, list)}
+
+    def problems(given):
+        found = [f"unknown {k}" for k in given if k not in schema]
+        for name, (kind, required, choices, low, high) in schema.items():
+            v = given.get(name)
+            if name not in given:
+                found += [f"missing {name}"] if required else []
+            elif not (isinstance(v, bool) if kind == "boolean" else not isinstance(v, bool) and fits[kind](v)):
+                found.append(f"wrong type {name}")
+            elif choices and v not in choices:
+                found.append(f"no choice {name}")
+            elif low is not None and v < low or high is not None and v > high:
+                found.append(f"out of range {name}")
+        return sorted(found)
+
+    calls = [{k: rng.choice(values) for k in rng.sample([*schema, "z"], rng.randint(0, 5))} for _ in range(300)]
+    rows = [(i, 1, "assistant", None, "a", "t", json.dumps(c)) for i, c in enumerate(calls)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
+    tools = spark.createDataFrame([("t", k, *v) for k, v in schema.items()], "tool string, parameter string, type string, required boolean, "
+                                  "choices array<string>, minimum double, maximum double")
+    got = {r.conv_id: r.problems for r in link_tool_calls(messages, tools).collect()}
+    assert got == {i: problems(c) for i, c in enumerate(calls)}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_bytes, remove_repeated_words,
                                       private_spans, pack_documents, mix_sources])
 def test_empty_table(docs, operator):
