@@ -1,13 +1,13 @@
-"""Spatial reports: nearest metro for unmapped sites and groups of co-located sites."""
+"""Spatial reports: nearest metro for unmapped sites, groups of co-located sites, a map of bad air."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airpulse.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from airpulse.functions.geo import EARTH_RADIUS_KM, geohash, great_circle_km
 from airpulse.operators.graph import connected_components
 
 # Finest grid cell of the nearest-metro search, as a side on the unit sphere (about 64 km).
@@ -139,3 +139,44 @@ def colocated_site_groups(site_dim: DataFrame, max_m: float = 100.0,
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("site_id"),
                                               F.col("label").alias("group_id"), "group_size")
+
+
+def bad_air_map(daily: DataFrame, site_dim: DataFrame, reach_km: float = 25.0) -> DataFrame:
+    """Daily hours of bad air at every place within ``reach_km`` of a site that reports AQI.
+
+    Places are 5-character geohash cells, taken at their centre. A cell's estimate for a day is the mean
+    of ``hours_above_90`` over the sites in reach that were scored that day (``daily`` as from
+    ``site_daily_aqi``), weighted by 1 / (1 + km²). Sites without usable coordinates, or at (0, 0), are
+    left out.
+
+    Each site lists the cells around it from its own latitude and longitude, so no site meets
+    cells out of reach, and distances are computed once per site and cell, not per day.
+
+    Returns per cell: ``cell``, ``longitude`` and ``latitude`` of its centre, ``sites`` and ``days`` behind
+    its estimates, and ``bad_hours_per_day``, their plain mean.
+    """
+    columns, side = 8192, 360.0 / 8192  # cells are as high as wide, in degrees
+    lon, lat = F.col("geo.longitude"), F.col("geo.latitude")
+    sites = site_dim.where(lat.between(-90, 90) & lon.between(-180, 180) & ~((lon == 0) & (lat == 0))).select(
+        "site_id", lon.alias("lon"), lat.alias("lat")).dropDuplicates(["site_id"])
+    angle = reach_km / EARTH_RADIUS_KM
+    up = math.degrees(angle)
+    # Meridians converge: near a pole every longitude is in reach.
+    aside = F.when(F.abs("lat") + up >= 90, 180.0).otherwise(F.degrees(F.asin(math.sin(angle) / F.cos(F.radians("lat")))))
+    first = F.floor((F.col("lon") - aside + 180) / side) - 1
+    last = F.least(F.floor((F.col("lon") + aside + 180) / side) + 1, first + columns - 1)
+    rows = F.sequence(F.greatest(F.floor((F.col("lat") - up + 90) / side), F.lit(0)),
+                      F.least(F.floor((F.col("lat") + up + 90) / side), F.lit(columns // 2 - 1)))
+    centre = (F.col("column") + 0.5) * side - 180, (F.col("row") + 0.5) * side - 90
+    km = great_circle_km(F.col("lon"), F.col("lat"), *centre)
+    around = (sites.withColumn("row", F.explode(rows)).withColumn("column", F.explode(F.sequence(first, last)))
+              .withColumn("column", F.pmod("column", F.lit(columns))).withColumn("km", km).where(F.col("km") <= reach_km)
+              .select("site_id", "row", "column", (1 / (1 + F.col("km") * F.col("km"))).alias("weight")))
+    # A site counts once for a cell: on its first scored day.
+    scored = daily.where("scored_hours > 0").select("site_id", "observed_date", "hours_above_90", (
+        F.col("observed_date") == F.min("observed_date").over(Window.partitionBy("site_id"))).cast("int").alias("new"))
+    days = scored.join(around, "site_id").groupBy("row", "column", "observed_date").agg(
+        (F.sum(F.col("weight") * F.col("hours_above_90")) / F.sum("weight")).alias("hours"), F.sum("new").alias("new"))
+    return days.groupBy("row", "column").agg(
+        F.sum("new").alias("sites"), F.count(F.lit(1)).alias("days"), F.avg("hours").alias("bad_hours_per_day")).select(
+        geohash(*centre, 5).alias("cell"), centre[0].alias("longitude"), centre[1].alias("latitude"), "sites", "days", "bad_hours_per_day")

@@ -199,6 +199,12 @@ def colocated_site_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial.colocated_site_groups(Models(spark, base_dir).site_dimension)
 
 
+def map_bad_air_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily hours of bad air at every place near a monitor, to compare neighbourhoods and towns."""
+    m = Models(spark, base_dir)
+    return spatial.bad_air_map(site_reports.site_daily_aqi(m.clean_readings, m.site_dimension), m.site_dimension)
+
+
 # Raw-table profiles -------------------------------------------------------------------
 
 def agency_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -185,6 +185,22 @@ def replace_days(spark: SparkSession, path: str, fresh: DataFrame, since: dateti
         _publish(carried.select(*columns).unionByName(fresh), path, "observed_date", cluster_by, emptied=touched - filled)
 
 
+def replace_partitions(spark: SparkSession, path: str, source: DataFrame, values: list, date_col: str,
+                       cluster_by: list[str], grain: str = "day") -> None:
+    """Let the listed partitions (days or months, None for undated rows) hold exactly the rows of ``source`` for them.
+
+    All other partitions stay untouched. Stopped runs are completed as for ``merge_months``.
+    """
+    part, _ = _grain(grain)
+    finish_merges(spark, path)
+    if not values:
+        return
+    fresh = stage(in_partitions(with_month(source, date_col, grain), part, values), "fresh-partitions")
+    filled = {r[0] for r in fresh.select(part).distinct().collect()}
+    emptied = {NO_PARTITION if v is None else v for v in set(values) - filled}
+    _publish(fresh.drop(part), path, date_col, cluster_by, grain, emptied=emptied)
+
+
 def merge_file_rows(spark: SparkSession, path: str, rows: DataFrame, columns: list[str], when_col: str) -> None:
     """Put rows parsed from feed files into one partition for each day that the files are dated.
 

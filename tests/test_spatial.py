@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from airpulse.operators.spatial import colocated_site_groups
+from airpulse.operators.spatial import bad_air_map, colocated_site_groups
 from airpulse.plans.models import Models
 from tests.conftest import data_dir
 
@@ -92,3 +92,25 @@ def test_nearest_metro_edge_cases(spark):
         assert got[sid][0] in {c for d, c in dists if abs(d - best[0]) < 1e-9}, sid
         assert abs(got[sid][1] - best[0]) < 1e-6, sid
     assert got["S902"][0] == "M903"
+
+
+def test_bad_air_map_at_the_edges_of_the_world(spark):
+    # Made-up sites: on the antimeridian, at and near the poles, two beside each other, and three without a usable place.
+    pts = {"a": (180.0, 10.0), "b": (-179.95, 10.02), "c": (30.0, 90.0), "d": (-100.0, -89.9), "e": (7.0, 51.0), "z": (0.0, 0.0),
+           "y": (10.0, 95.0), "x": (float("nan"), 1.0)}
+    hours = {("a", 1): 4, ("b", 1): 10, ("b", 2): 1, ("c", 1): 2, ("d", 2): 0, ("e", 3): 5, ("z", 1): 9, ("y", 1): 9, ("x", 1): 9}
+    daily = spark.createDataFrame([(s, d, 24, h) for (s, d), h in hours.items()] + [("a", 2, 0, 0)],
+                                  "site_id string, day int, scored_hours long, hours_above_90 long").select(
+        "*", F.make_date(F.lit(2024), F.lit(1), F.col("day")).alias("observed_date"))
+    got = {(r.longitude, r.latitude): (r.sites, r.days, round(r.bad_hours_per_day, 6)) for r in bad_air_map(daily, _dim(spark, pts)).collect()}
+    side, want = 360 / 8192, {}
+    for row in {k for s in "abcde" for k in range(4096) if abs((k + 0.5) * side - 90 - pts[s][1]) < 0.3}:
+        for column in range(8192):
+            at = ((column + 0.5) * side - 180, (row + 0.5) * side - 90)
+            near = {s: _dist(pts[s], at) / 1000 for s in "abcde" if abs(pts[s][1] - at[1]) < 0.3}
+            near = {s: 1 / (1 + km * km) for s, km in near.items() if km <= 25}
+            days = [{s: w for s, w in near.items() if (s, d) in hours} for d in (1, 2, 3)]
+            means = [sum(w * hours[s, d] for s, w in day.items()) / sum(day.values()) for d, day in enumerate(days, 1) if day]
+            if means:
+                want[at] = len(near), len(means), round(sum(means) / len(means), 6)
+    assert got == want
