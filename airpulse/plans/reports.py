@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airpulse.operators import events, gap_filling, intervals, metro_reports, quality, raw_profiles, site_reports, spatial
+from airpulse.operators import events, gap_filling, intervals, level_breaks, metro_reports, quality, raw_profiles, site_reports, spatial
 from airpulse.operators.dimensions import latest_complete_sites
 from airpulse.operators.rollups import daily_from_hours
 from airpulse.plans.models import Models
@@ -205,6 +205,12 @@ def map_bad_air_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial.bad_air_map(site_reports.site_daily_aqi(m.clean_readings, m.site_dimension), m.site_dimension)
 
 
+def site_level_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a site's level jumps against its neighbours, so that jumps don't pass for trends."""
+    m = Models(spark, base_dir)
+    return level_breaks.site_level_breaks(m.clean_readings, m.site_dimension)
+
+
 # Raw-table profiles -------------------------------------------------------------------
 
 def agency_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:

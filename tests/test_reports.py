@@ -19,7 +19,7 @@ SAME = [
     "metro_pollutant_trend", "metro_livability_ranking", "weekday_weekend_ozone",
     "metro_bad_air_episodes", "metro_exceedance_streaks", "metro_day_peak_contributors",
     "site_rolling_pollutant_means", "ozone_temperature_correlation", "weather_adjusted_ozone_trend", "geohash_cell_daily_aqi",
-    "nearest_metro_for_unmapped_sites", "site_reading_outliers", "clean_readings_check_failures", "map_bad_air_hours",
+    "nearest_metro_for_unmapped_sites", "site_reading_outliers", "clean_readings_check_failures", "map_bad_air_hours", "site_level_breaks",
 ]
 
 
