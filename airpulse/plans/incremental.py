@@ -104,6 +104,23 @@ def refresh_metro_days(spark: SparkSession, target_path: str, facts: DataFrame,
     return read_monthly(spark, target_path, schemas.METRO_DAYS_COLUMNS)
 
 
+def rebuild_days(spark: SparkSession, tables_dir: str, source: DataFrame, days: list[datetime.date],
+                 site_dim: DataFrame, metro_dim: DataFrame) -> None:
+    """Rebuild some days of ``clean_readings``, ``site_hours`` and ``metro_days`` from all their rows in ``source``."""
+    clean_path, hours_path, days_path = (f"{tables_dir}/{t}" for t in ("clean_readings", "site_hours", "metro_days"))
+    on_days = F.col("observed_date").isin(days)
+    # The plain range lets the scan skip other times by their statistics.
+    span = (F.col("observed_at") >= F.lit(min(days))) & (F.col("observed_at") < F.lit(max(days) + datetime.timedelta(days=1)))
+    steps = [(clean_path, READINGS_CLUSTER, schemas.CLEAN_READINGS_COLUMNS,
+              lambda: cleaning.clean_readings(source.select(*schemas.READINGS_COLUMNS).where(span & F.to_date("observed_at").isin(days)))),
+             (hours_path, SITE_HOURS_CLUSTER, schemas.SITE_HOURS_COLUMNS,
+              lambda: rollups.site_hours(spark.read.parquet(clean_path).where(on_days), site_dim)),
+             (days_path, METRO_DAYS_CLUSTER, schemas.METRO_DAYS_COLUMNS,
+              lambda: rollups.metro_days(spark.read.parquet(hours_path).where(on_days), metro_dim))]
+    for path, cluster_by, columns, build in steps:
+        replace_days(spark, path, build(), min(days), cluster_by, columns, days)
+
+
 def repair_late_days(spark: SparkSession, tables_dir: str, source: DataFrame, late: DataFrame,
                      site_dim: DataFrame, metro_dim: DataFrame) -> DataFrame:
     """Carry late readings through to the metro-day mart and show each figure before and after.
@@ -115,8 +132,8 @@ def repair_late_days(spark: SparkSession, tables_dir: str, source: DataFrame, la
     Returns one row per metro and late day that the mart held before or holds after. The figures
     before are those of the mart as this run finds it.
     """
-    clean_path, hours_path, days_path = (f"{tables_dir}/{t}" for t in ("clean_readings", "site_hours", "metro_days"))
-    mark = high_water_mark(spark, clean_path, "observed_at")
+    days_path = f"{tables_dir}/metro_days"
+    mark = high_water_mark(spark, f"{tables_dir}/clean_readings", "observed_at")
     days = [r[0] for r in late.where(F.col("observed_at") <= F.lit(mark)).select(F.to_date("observed_at")).distinct().collect()]
     on_days = F.col("observed_date").isin(days)
 
@@ -128,14 +145,7 @@ def repair_late_days(spark: SparkSession, tables_dir: str, source: DataFrame, la
 
     old = figures("old")
     if days:
-        steps = [(clean_path, READINGS_CLUSTER, schemas.CLEAN_READINGS_COLUMNS,
-                  lambda: cleaning.clean_readings(source.select(*schemas.READINGS_COLUMNS).where(F.to_date("observed_at").isin(days)))),
-                 (hours_path, SITE_HOURS_CLUSTER, schemas.SITE_HOURS_COLUMNS,
-                  lambda: rollups.site_hours(spark.read.parquet(clean_path).where(on_days), site_dim)),
-                 (days_path, METRO_DAYS_CLUSTER, schemas.METRO_DAYS_COLUMNS,
-                  lambda: rollups.metro_days(spark.read.parquet(hours_path).where(on_days), metro_dim))]
-        for path, cluster_by, columns, build in steps:
-            replace_days(spark, path, build(), min(days), cluster_by, columns, days)
+        rebuild_days(spark, tables_dir, source, days, site_dim, metro_dim)
     return old.join(figures("new"), ["msa_code", "observed_date"], "full_outer").select(
         "msa_code", "observed_date", "old_mean_aqi", "new_mean_aqi", "old_max_aqi", "new_max_aqi",
         "old_bad_hours", "new_bad_hours")
