@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from airpulse.functions.time import HOUR_MICROS, epoch_micros, from_epoch_micros
 
 
+def _gaps(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """The missing hours between ``_prev`` and ``_t``, two reported hours in microseconds."""
+    return steps.select(
+        *keys,
+        from_epoch_micros(F.col("_prev") + F.lit(HOUR_MICROS)).alias("gap_start"),
+        from_epoch_micros(F.col("_t") - F.lit(HOUR_MICROS)).alias("gap_end"),
+        ((F.col("_t") - F.col("_prev")) / F.lit(HOUR_MICROS) - 1).cast("long").alias("missing_hours"))
+
+
 def reporting_gaps(hours: DataFrame, keys: list[str], ts: str = "observed_at") -> DataFrame:
     """Maximal runs of missing whole hours between a series' first and last hour.
 
@@ -24,11 +33,7 @@ def reporting_gaps(hours: DataFrame, keys: list[str], ts: str = "observed_at") -
     steps = (hours.select(*keys, t.alias("_t"))
              .withColumn("_prev", F.lag("_t").over(w))
              .where(F.col("_t") - F.col("_prev") > HOUR_MICROS))
-    return steps.select(
-        *keys,
-        from_epoch_micros(F.col("_prev") + F.lit(HOUR_MICROS)).alias("gap_start"),
-        from_epoch_micros(F.col("_t") - F.lit(HOUR_MICROS)).alias("gap_end"),
-        ((F.col("_t") - F.col("_prev")) / F.lit(HOUR_MICROS) - 1).cast("long").alias("missing_hours"))
+    return _gaps(steps, keys)
 
 
 def site_outage_intervals(clean: DataFrame) -> DataFrame:
@@ -38,6 +43,25 @@ def site_outage_intervals(clean: DataFrame) -> DataFrame:
     return reporting_gaps(hours, ["site_id", "parameter_name"])
 
 
+def reported_runs(runs: DataFrame) -> DataFrame:
+    """Join stretches of reported hours (``site_id``, ``parameter_name``, ``first_at``, ``last_at``) that overlap or
+    follow each other within an hour. A single hour is a stretch of its own."""
+    series = Window.partitionBy("site_id", "parameter_name").orderBy("_first", "_last")
+    timed = runs.select("site_id", "parameter_name", epoch_micros(F.col("first_at")).alias("_first"), epoch_micros(F.col("last_at")).alias("_last"))
+    reached = F.max("_last").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    opens = timed.withColumn("_opens", F.coalesce(F.col("_first") - reached > HOUR_MICROS, F.lit(True)).cast("int"))
+    return opens.withColumn("_run", F.sum("_opens").over(series.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "site_id", "parameter_name", "_run").agg(from_epoch_micros(F.min("_first")).alias("first_at"),
+                                                 from_epoch_micros(F.max("_last")).alias("last_at")).drop("_run")
+
+
+def outages_between(runs: DataFrame) -> DataFrame:
+    """The gaps between the runs of each series, as ``site_outage_intervals`` finds them in the readings."""
+    before = F.lag(epoch_micros(F.col("last_at"))).over(Window.partitionBy("site_id", "parameter_name").orderBy("first_at"))
+    steps = runs.select("site_id", "parameter_name", epoch_micros(F.col("first_at")).alias("_t"), before.alias("_prev"))
+    return _gaps(steps.where(F.col("_prev").isNotNull()), ["site_id", "parameter_name"])
+
+
 def metro_bad_air_episodes(metro_hours: DataFrame, threshold: float = 90.0) -> DataFrame:
     """Maximal runs of consecutive hours whose metro mean AQI is above ``threshold``."""
     bad = metro_hours.where(F.col("mean_observed_aqi") > F.lit(float(threshold))).withColumn(

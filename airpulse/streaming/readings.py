@@ -146,24 +146,21 @@ def metro_updaters(out_dir: str, site_dim: DataFrame, metro_dim: DataFrame,
 
 
 def outage_updater(out_dir: str, min_missing: int = 3):
-    """Keep outage alerts (gaps of ``min_missing`` hours or more) current: every series a
-    batch touches is re-examined and its alerts replaced, so late rows that fill or split
-    a gap withdraw or reshape its alert."""
-    path = f"{out_dir}/outage_alerts"
+    """Keep outage alerts (gaps of ``min_missing`` hours or more) current.
+
+    What every series has reported is kept as runs of hours without a gap, which are few beside the readings.
+    A batch's hours are merged into them, so late rows that fill or split a gap withdraw or reshape its
+    alert, however far back it lies, and the clean table is never read. Merging a batch again
+    changes nothing."""
+    path, runs_path = f"{out_dir}/outage_alerts", f"{out_dir}/reported_runs"
 
     def update(s: SparkSession, changed: DataFrame, target: str) -> None:
-        series = changed.where(F.col("site_id").isNotNull()).select("site_id", "parameter_name").distinct()
-        clean = s.read.parquet(target)
-        rows = clean.join(series, (clean.site_id == series.site_id)
-                          & clean.parameter_name.eqNullSafe(series.parameter_name), "left_semi")
-        gaps = intervals.site_outage_intervals(rows).where(F.col("missing_hours") >= min_missing)
-        current = versioned.current_path(s, path)
-        if current is not None:
-            old = s.read.parquet(current)
-            keep = old.join(series, [old.site_id.eqNullSafe(series.site_id),
-                                     old.parameter_name.eqNullSafe(series.parameter_name)], "left_anti")
-            gaps = keep.unionByName(gaps.select(*keep.columns))
-        versioned.replace(s, path, gaps)
+        hours = changed.where(F.col("site_id").isNotNull()).select(
+            "site_id", "parameter_name", F.col("observed_at").alias("first_at"), F.col("observed_at").alias("last_at"))
+        current = versioned.current_path(s, runs_path)
+        known = hours if current is None else s.read.parquet(current).unionByName(hours)
+        runs = s.read.parquet(versioned.replace(s, runs_path, intervals.reported_runs(known)))
+        versioned.replace(s, path, intervals.outages_between(runs).where(F.col("missing_hours") >= min_missing))
     return update, path
 
 

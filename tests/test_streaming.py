@@ -89,3 +89,18 @@ def test_stream_feed_ingest_equals_parse(spark, scratch):
     got = fs.ingest_hourly_stream(spark, src, f"{scratch}/out", max_files_per_trigger=1)
     cols = ["file_id", "line_no", *schemas.READINGS_COLUMNS]
     assert spark_rows(got, cols) == spark_rows(ingest.parse_hourly_lines(spark, base), cols)
+
+
+def test_runs_of_hours_merged_in_any_order(spark):
+    """Made-up hours, some off the full hour or repeated, arriving in three parts."""
+    from datetime import datetime, timedelta
+    at = lambda h: datetime(2024, 1, 1) + timedelta(hours=h)
+    hours = [("a", "OZONE", h) for h in (0, 1, 2, 5, 5, 5.5, 6.5, 8, 20, 21, 30)] + [("a", None, h) for h in (0, 4, 9)] + [("b", "OZONE", 3)]
+    rows = lambda part: spark.createDataFrame([(s, p, at(h), at(h)) for s, p, h in part],
+                                              "site_id string, parameter_name string, first_at timestamp_ntz, last_at timestamp_ntz")
+    runs = rows([])
+    for part in (hours[1::3], hours[::3], hours[2::3], hours[::2]):
+        runs = intervals.reported_runs(runs.unionByName(rows(part)))
+    want = intervals.site_outage_intervals(rows(hours).withColumnRenamed("first_at", "observed_at"))
+    assert want.count() == 6
+    assert spark_rows(intervals.outages_between(runs), want.columns) == spark_rows(want, want.columns)
