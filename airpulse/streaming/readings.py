@@ -59,7 +59,7 @@ def run_clean_readings(spark: SparkSession, source_path: str, out_dir: str,
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         staged = f"{out_dir}/_batches/{epoch_id}-{files.new_run_id()}"
-        cleaning.finish_clean_readings(batch).write.parquet(staged)
+        cleaning.finish_clean_readings(batch).write.option("compression", "zstd").parquet(staged)
         changed = s.read.parquet(staged)
         if changed.isEmpty():
             files.delete_own(s, staged)

@@ -68,3 +68,19 @@ def test_results_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == denver
     assert ids_utc == ids_denver
+
+
+def test_readings_move_once_up_to_site_hours(spark):
+    hours = Models(spark, data_dir("sf0.001")).clean_readings.groupBy("observed_at", "observed_date", "site_id").agg(
+        F.max("observed_aqi"))
+    plan = _plan(hours)
+    assert plan.count("Exchange ") == 1
+    assert "site_name" not in plan[plan.index("Exchange "):]
+
+
+def test_new_hours_leave_written_files_alone(spark, scratch):
+    from airpulse.plans import incremental
+    raw, target = tables.readings(spark, data_dir("sf0.001")), f"{scratch}/clean"
+    first = incremental.refresh_clean_readings(spark, target, raw.where(F.to_date("observed_at") < "2024-03-20"))
+    written = set(first.inputFiles())
+    assert written < set(incremental.refresh_clean_readings(spark, target, raw).inputFiles())
