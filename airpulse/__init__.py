@@ -5,4 +5,4 @@ Air Quality Index (AQI), joined to site and metro-area dimensions and rolled up
 site-hour and metro-day tables, all as DataFrame operators over Parquet.
 """
 
-__version__ = "0.5.0"
+__version__ = "0.6.0"

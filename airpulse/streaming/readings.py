@@ -1,12 +1,11 @@
 """Streaming maintenance of the clean readings and the tables derived from them.
 
-Raw readings are read as a file stream. A streaming aggregation keeps, per reading key,
-the winner of the survivor rule in Spark's state store (in the checkpoint), so a late
-row replaces the stored winner only when it wins, in any arrival order. Each micro-batch
-emits the keys whose winner changed (update mode); ``foreachBatch`` upserts them into the
-clean table (day partitions, so a batch rewrites only the days it touches) and then
-recomputes the derived rows that those keys can change. Replaying a batch after a
-failure upserts the same winners again, so results are exactly-once.
+Raw readings are read as a file stream. ``foreachBatch`` lets each micro-batch compete with the clean
+table's rows of the same days under the survivor rule, so a late row replaces a stored one only when it
+wins, in any arrival order. The clean table itself is the only memory of earlier batches: the stream keeps
+no state besides its progress. It lies in day partitions, so a batch rewrites only the days it touches.
+Then the derived rows that the batch can change are recomputed. Replaying a batch after a failure lets the
+same rows win again, so results are exactly-once.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 from airpulse import schemas
 from airpulse.operators import cleaning, intervals, rollups
 from airpulse.sinks import files, versioned
-from airpulse.sinks.tables import DAY_COLUMN, in_partitions, merge_months, read_monthly
+from airpulse.sinks.tables import DAY_COLUMN, dealer, finish_merges, in_partitions, merge_months, read_monthly
 
 CLUSTER = ["site_id", "parameter_name", "observed_date"]
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What a clean reading is made from; the clean table holds all of it.
+RAW_COLUMNS = [*cleaning.READING_KEY, "site_name", "reporting_units", "value", "data_source_agency"]
 
 
 def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,11 +35,6 @@ def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def winners(stream: DataFrame) -> DataFrame:
-    """Streaming survivor per reading key (state kept in the checkpoint)."""
-    return cleaning.dedupe_readings(cleaning.valid_readings(stream))
-
-
 def clean_table(out_dir: str) -> str:
     return f"{out_dir}/clean_readings"
 
@@ -49,29 +44,24 @@ def run_clean_readings(spark: SparkSession, source_path: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> str:
     """Process every file available under ``source_path`` and stop (restartable)."""
     target = clean_table(out_dir)
-    # Per-key winners accumulate for every key ever seen; keep them in RocksDB (on local
-    # disk, snapshotted to the checkpoint) rather than on the JVM heap, unless the
-    # session already chose a state store.
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
-            spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        staged = f"{out_dir}/_batches/{epoch_id}-{files.new_run_id()}"
-        cleaning.finish_clean_readings(batch).write.option("compression", "zstd").parquet(staged)
-        changed = s.read.parquet(staged)
-        if changed.isEmpty():
-            files.delete_own(s, staged)
+        changed = cleaning.valid_readings(batch).select(*cleaning.READING_KEY, F.to_date("observed_at").alias("observed_date"))
+        days = _days(changed)
+        if not days:
             return
-        merge_months(s, target, changed, cleaning.READING_KEY, "observed_at", CLUSTER,
-                     schemas.CLEAN_READINGS_COLUMNS, grain="day")
+        finish_merges(s, target)
+        rows = batch
+        if files.has_data(s, target):
+            rows = batch.unionByName(_on_days(s, target, days).withColumnRenamed("observed_value", "value").select(*RAW_COLUMNS))
+        # The touched days are replaced whole, as their earlier rows have taken part.
+        merge_months(s, target, cleaning.clean_readings(rows, dealer("observed_at", CLUSTER, "day")), ["observed_date"], "observed_at",
+                     CLUSTER, schemas.CLEAN_READINGS_COLUMNS, grain="day", dealt=True)
         if on_batch is not None:
             on_batch(s, changed, target)
-        files.delete_own(s, staged)
 
-    q = (winners(readings_stream(spark, source_path, max_files_per_trigger)).writeStream
-         .outputMode("update")
+    q = (readings_stream(spark, source_path, max_files_per_trigger).select(*RAW_COLUMNS).writeStream
          .option("checkpointLocation", f"{out_dir}/_checkpoint")
          .trigger(availableNow=True)
          .foreachBatch(upsert)
@@ -87,12 +77,14 @@ def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_monthly(spark, clean_table(out_dir), schemas.CLEAN_READINGS_COLUMNS)
 
 
-def _rows_at(spark: SparkSession, target: str, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Clean rows matching ``keys`` on ``on``, reading only the touched day partitions."""
-    clean = spark.read.parquet(target)
-    if "observed_date" in keys.columns:
-        clean = in_partitions(clean, DAY_COLUMN, [r[0] for r in keys.select("observed_date").distinct().collect()])
-    return clean.join(keys.select(*on).distinct(), on, "left_semi").select(*schemas.CLEAN_READINGS_COLUMNS)
+def _days(changed: DataFrame) -> list:
+    """The days of a batch's readings."""
+    return [r[0] for r in changed.select(F.to_date("observed_at")).distinct().collect()]
+
+
+def _on_days(spark: SparkSession, target: str, days: list) -> DataFrame:
+    """The clean table's rows of some days, reading no other day's files."""
+    return in_partitions(spark.read.parquet(target), DAY_COLUMN, days).select(*schemas.CLEAN_READINGS_COLUMNS)
 
 
 # Derived tables -----------------------------------------------------------------------
@@ -101,15 +93,14 @@ def site_hour_aqi_updater(out_dir: str):
     """Keep (site_id, observed_at) -> hour AQI and reading count current."""
     path = f"{out_dir}/site_hour_aqi"
     cols = ["site_id", "observed_at", "observed_date", "observed_aqi", "readings"]
+    cluster_by = ["site_id", "observed_at"]
 
     def update(s: SparkSession, changed: DataFrame, target: str) -> None:
-        touched = changed.where(F.col("site_id").isNotNull()).select(
-            "site_id", "observed_at", "observed_date").distinct()
-        rows = _rows_at(s, target, touched, ["site_id", "observed_at"])
-        hours = rows.groupBy("site_id", "observed_at", "observed_date").agg(
+        rows = _on_days(s, target, _days(changed)).where(F.col("site_id").isNotNull()).select(
+            "site_id", "observed_at", "observed_date", "observed_aqi")
+        hours = dealer("observed_at", cluster_by, "day")(rows).groupBy(DAY_COLUMN, "site_id", "observed_at", "observed_date").agg(
             F.max("observed_aqi").alias("observed_aqi"), F.count(F.lit(1)).alias("readings"))
-        merge_months(s, path, hours, ["site_id", "observed_at"], "observed_at",
-                     ["site_id", "observed_at"], cols, grain="day")
+        merge_months(s, path, hours, ["observed_date"], "observed_at", cluster_by, cols, grain="day", dealt=True)
     return update, path, cols
 
 
@@ -125,9 +116,7 @@ def metro_updaters(out_dir: str, site_dim: DataFrame, metro_dim: DataFrame,
                 "number_of_sites", "hours_mean_above_aqi_threshold", "hours_max_above_aqi_threshold"]
 
     def update(s: SparkSession, changed: DataFrame, target: str) -> None:
-        touched_days = changed.select("observed_date").distinct()
-        day_rows = _rows_at(s, target, touched_days, ["observed_date"])
-        facts = rollups.site_hours(day_rows, site_dim)
+        facts = rollups.site_hours(_on_days(s, target, _days(changed)), site_dim)
         hours = rollups.metro_hours(facts).cache()
         daily = rollups.daily_from_hours(hours, threshold).join(
             metro_dim.select("msa_code"), "msa_code", "left_semi").select(*day_cols)

@@ -104,3 +104,16 @@ def test_runs_of_hours_merged_in_any_order(spark):
     want = intervals.site_outage_intervals(rows(hours).withColumnRenamed("first_at", "observed_at"))
     assert want.count() == 6
     assert spark_rows(intervals.outages_between(runs), want.columns) == spark_rows(want, want.columns)
+
+
+def test_stream_keeps_no_copy_of_the_readings(spark, scratch):
+    """Made-up readings of one hour in two batches: the greater value wins whichever came first, and only
+    the clean table remembers it."""
+    from datetime import datetime
+    row = lambda site, value: (datetime(2024, 1, 1, 5), site, f"Site {site}", 0.0, "OZONE", "PPB", value, "Agency")
+    out = f"{scratch}/out"
+    for batch in ([row("a", 10.0), row("b", 30.0), row("c", 7.0)], [row("a", 20.0), row("b", 20.0), row("b", -1.0)]):
+        spark.createDataFrame(batch, schemas.READINGS_SCHEMA).write.mode("append").parquet(f"{scratch}/src")
+        rs.run_clean_readings(spark, f"{scratch}/src", out)
+    assert {(r["site_id"], r["observed_value"]) for r in rs.read_clean(spark, out).collect()} == {("a", 20.0), ("b", 30.0), ("c", 7.0)}
+    assert not os.path.exists(f"{out}/_checkpoint/state")
