@@ -4,6 +4,7 @@ exact counts."""
 import pytest
 from pyspark.sql import functions as F
 
+from airpulse.operators import quality
 from airpulse.plans import reports
 from airpulse.plans.reference_sql import compose
 from tests.compare import assert_same, duck
@@ -82,3 +83,12 @@ def test_feed_bookkeeping_against_reference(spark, scale):
     base = data_dir(scale)
     assert_same(ingest.late_feed_files(spark, base), duck(base, compose("late_feed_files")))
     assert_same(ingest.feed_file_manifest(spark, base), duck(base, compose("feed_file_manifest")))
+
+
+def test_unique_check_tells_hex_ids_from_other_text(spark):
+    """Made-up ids: some are lower-case hex, some only look like it."""
+    ids = ["ab12", "ab12", "AB12", "0ab", "ab", "x", "x", "", None, None]
+    table = spark.createDataFrame([(i,) for i in ids], "id string")
+    found = quality.run_checks({"t": table}, [quality.Check("t", "unique", "id")]).collect()
+    assert [(r["column_name"], r["failures"]) for r in found] == [("id", 2)]
+    assert dict(table.select(*quality._short_key(F.col("id"))).dtypes)["_bytes"] == "binary"
